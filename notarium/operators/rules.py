@@ -6,7 +6,7 @@ everything keyed by document is joined by key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notarium.functions.strings import micros, strip_space
@@ -37,7 +37,8 @@ def parsed_rules(rules: DataFrame) -> DataFrame:
         .dropDuplicates(["rule", "region", "area_no"])
         .select(
             F.lower(strip_space(F.col("rule"))).alias("rule"),
-            "name",
+            # The display name belongs to the rule: a row that leaves it null takes the rule's own.
+            F.max("name").over(Window.partitionBy("rule")).alias("name"),
             "region",
             "area_no",
             bound(0).alias("left"),
