@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notarium.operators import layout, rules, shaping
-from notarium.session import broadcast_if_small, fresh_dir
+from notarium.session import broadcast_if_small, cut_lineage, fresh_dir
 from notarium.sources.tables import read_table
 
 RECORD_COLUMNS = ["doc_id", "target", "page_no", "area_no", "row_no", "names", "cells", "insertion_date"]
@@ -88,8 +88,14 @@ class LayoutPlan:
 
     @cached_property
     def grids(self) -> DataFrame:
+        """All grid rows, materialized in the shared checkpoint folder.
+
+        Everything before this point is the words shuffle; the shaping steps after it read the
+        (much smaller) grids several times, so the cut keeps their plans short and a lost executor
+        does not recompute the words.
+        """
         attrs = self.attributes.select("rule", "region", "area_no", "fix", "sanitize", "strip_text", "name")
-        return self.stream_grids.unionByName(self.lattice_grids).join(attrs, ["rule", "region", "area_no"])
+        return cut_lineage(self.stream_grids.unionByName(self.lattice_grids).join(attrs, ["rule", "region", "area_no"]))
 
     @cached_property
     def stripped(self) -> DataFrame:
@@ -129,11 +135,12 @@ class LayoutPlan:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.sanitized.select(
+        """The target records (materialized: every report reads them more than once)."""
+        return cut_lineage(self.sanitized.select(
             "doc_id",
             rules.target_name(F.col("region"), F.col("name")).alias("target"),
             "page_no", "area_no", "row_no", "names", "cells", "insertion_date",
-        )
+        ))
 
     def status(self, records: DataFrame | None = None) -> DataFrame:
         """doc_id, table_ok, n_rows: every document with words succeeds, whatever its layout yields."""
