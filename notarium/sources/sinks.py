@@ -59,3 +59,36 @@ def replace_documents(current: DataFrame, reload: DataFrame, key: str = "doc_id"
     reloaded = reload.select(key).distinct()
     kept = current.join(reloaded, key, "left_anti")
     return kept.unionByName(reload)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    found = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of the versioned table at ``path`` (None before the first)."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
+
+
+def commit_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return it read back.
+
+    A version becomes visible only once its write has completed (its _SUCCESS marker exists), so
+    readers never see a half-written table and a failed write leaves the previous version current.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    target = f"{path}/version={(versions[-1] + 1) if versions else 0}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
