@@ -220,10 +220,10 @@ def crop_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text rows of every cropped fragment."""
+    p = plan(spark, data_dir)
     return (
-        plan(spark, data_dir).clustered.where(F.col("left").isNotNull())
+        layout.cluster_rows(p.cropped.where(F.col("left").isNotNull()), p.tolerance)
         .select(*FRAGMENT_KEY, "word_no", "x0", "x1", "y0", "text", "row_no")
-        .dropDuplicates(["doc_id", "region", "page_no", "area_no", "word_no"])
     )
 
 
@@ -370,3 +370,16 @@ def load_archive_layout(
     written = read_targets(spark, out_dir)
     p.status(written).write.mode("overwrite").parquet(f"{out_dir}/layout_status")
     return written
+
+
+def widen_records(spark: SparkSession, data_dir: str, target: str = "fatura_jornada",
+                  run_date: dt.date | None = None) -> DataFrame:
+    """One target's records as a wide table, one column per distinct name.
+
+    Names come from the target's distinct layouts in first-appearance order; empty names become
+    ``col_<i>`` and repeated ones get a ``_<k>`` suffix.
+    """
+    from notarium.plans.sink_jobs import target_names
+
+    records = plan(spark, data_dir, run_date).records.where(F.col("target") == target)
+    return shaping.widen(records, target_names(records), ["doc_id", "page_no", "area_no", "row_no", "insertion_date"])
