@@ -1,13 +1,15 @@
 """Text extractor: page text -> operations section -> token lines -> table.
 
-A note's pages are assembled into one text (one row per document), and from then on every step is an
-array expression on that row: no shuffle follows the assembly. The long forms (one row per line, one row
-per token line) are views of the same arrays, produced with ``posexplode``.
+Two equivalent forms. The page-level form (``page_text_tables``) is what the jobs run: it finds the
+section's span from per-page offsets and a short carry of the preceding text, rebuilds lines from page
+fragments grouped by (doc_id, line_no), and takes the header and widest row from partial aggregates, so
+no note is ever held whole in one row or task. The assembled form joins a note's pages into one row and
+works on arrays; it states the semantics directly and serves the per-document views and the checks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notarium.functions.strings import TOKEN_PATTERN, micros, regex_literal
@@ -154,3 +156,116 @@ def all_sections(texts: DataFrame, start: str = SECTION_START, end: str = SECTIO
     return texts.select(
         "doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("section_no", "section")
     )
+
+
+# -- page-level extraction ---------------------------------------------------------------------------
+# The same results as assembling each note into one row, computed without ever holding a note's whole
+# text in one row or task: pages keep their own rows, and only narrow per-page metadata (length and a
+# short carry of the preceding text) goes through per-document windows.
+
+
+def _page_meta(pages: DataFrame, carry_len: int) -> DataFrame:
+    """Per non-empty page: off (characters before it in the note) and carry (the preceding text's tail)."""
+    meta = pages.select("doc_id", "page_no", F.length("text").alias("n"), F.right("text", F.lit(carry_len)).alias("tail"))
+    w = Window.partitionBy("doc_id").orderBy("page_no")
+    before = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    # every page here has at least one character, so the previous carry_len pages cover the carry
+    previous = F.collect_list("tail").over(w.rowsBetween(-carry_len, -1))
+    return meta.select(
+        "doc_id", "page_no", "n",
+        F.coalesce(before, F.lit(0)).alias("off"),
+        F.right(F.array_join(previous, ""), F.lit(carry_len)).alias("carry"),
+    )
+
+
+def section_lines(pages: DataFrame, start: str = SECTION_START, end: str = SECTION_END) -> tuple[DataFrame, DataFrame]:
+    """(lines, spans) of each note's first section, computed page by page.
+
+    lines: doc_id, line_no, line — the section's lines as split_lines defines them.
+    spans: doc_id, s, e — the section's 0-based [s, e) character span in the note's assembled text.
+    """
+    carry_len = max(len(start), len(end)) - 1
+    texts = latest_pages(pages).where(F.col("text") != "")
+    meta = _page_meta(texts, carry_len)
+    paged = texts.join(meta, ["doc_id", "page_no"])
+    ext = F.concat(F.col("carry"), F.col("text"))
+    ext_start = F.col("off") - F.length("carry")
+    first_start = F.locate(start, ext, 1)
+    starts = paged.where(first_start > 0).groupBy("doc_id").agg(F.min(ext_start + first_start - 1).alias("s"))
+    with_s = paged.join(starts, "doc_id")
+    from_pos = F.greatest(F.col("s") + F.lit(len(start)) - ext_start + 1, F.lit(1))
+    first_end = F.call_function("locate", F.lit(end), ext, from_pos.cast("int"))
+    ends = with_s.where(first_end > 0).groupBy("doc_id").agg(F.min(ext_start + first_end - 1).alias("e"))
+    spans = starts.join(ends, "doc_id")
+
+    a = F.greatest(F.col("s"), F.col("off"))
+    b = F.least(F.col("e"), F.col("off") + F.col("n"))
+    pieces = (
+        paged.join(spans, "doc_id")
+        .where(a < b)
+        .select("doc_id", "page_no", F.substring("text", (a - F.col("off") + 1).cast("int"), (b - a).cast("int")).alias("piece"))
+    )
+    newlines = F.length("piece") - F.length(F.replace("piece", F.lit("\n"), F.lit("")))
+    w = Window.partitionBy("doc_id").orderBy("page_no")
+    counted = pieces.select("doc_id", "page_no", newlines.alias("nl"))
+    based = counted.select(
+        "doc_id", "page_no", F.coalesce(F.sum("nl").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base")
+    )
+    fragments = pieces.join(based, ["doc_id", "page_no"]).select(
+        "doc_id", "page_no", "base", F.posexplode(F.split("piece", "\n", -1)).alias("k", "fragment")
+    )
+    lines = fragments.groupBy("doc_id", (F.col("base") + F.col("k")).cast("int").alias("line_no")).agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("page_no", "fragment"))).fragment, "").alias("line")
+    )
+    return lines, spans
+
+
+def tabulate_lines(token_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, per-document table shape) from token lines, as text_to_table defines them.
+
+    rows: doc_id, row_no, names, cells of the well-formed tables.
+    shape: doc_id, n_names, width, n_data, ok.
+    """
+    header = token_lines.groupBy("doc_id").agg(
+        F.min("line_no").alias("header_no"), F.min_by("tokens", "line_no").alias("names")
+    )
+    data = token_lines.join(header, "doc_id").where(F.col("line_no") > F.col("header_no"))
+    shape = (
+        data.groupBy("doc_id").agg(F.max(F.size("tokens")).alias("width"), F.count(F.lit(1)).alias("n_data"))
+        .join(header, "doc_id", "right")
+        .select(
+            "doc_id", F.size("names").alias("n_names"), "width", F.coalesce("n_data", F.lit(0)).alias("n_data"),
+            (F.col("width").isNull() | (F.col("width") == F.size("names"))).alias("ok"),
+        )
+    )
+    w = Window.partitionBy("doc_id").orderBy("line_no")
+    ranked = data.select("doc_id", "line_no", (F.row_number().over(w) - 1).cast("int").alias("row_no"))
+    rows = (
+        data.join(ranked, ["doc_id", "line_no"])
+        .join(shape.where("ok").select("doc_id"), "doc_id", "left_semi")
+        .select(
+            "doc_id", "row_no", "names",
+            F.transform("names", lambda _n, i: F.get(F.col("tokens"), i)).alias("cells"),
+        )
+    )
+    return rows, shape
+
+
+def page_text_tables(pages: DataFrame, start: str = SECTION_START, end: str = SECTION_END) -> tuple[DataFrame, DataFrame]:
+    """The text extractor over page rows, page by page: (pdf_text rows, one status row per document)."""
+    lines, _ = section_lines(pages, start, end)
+    rows, shape = tabulate_lines(tokenize_lines(lines))
+    per_doc = pages.groupBy("doc_id").agg(F.count("page_no").alias("n_page_rows"), F.min("error").alias("decode_error"))
+    joined = per_doc.join(shape, "doc_id", "left")
+    decoded = F.col("n_page_rows") > 0
+    ok = decoded & F.coalesce(F.col("ok"), F.lit(True))
+    width_error = F.format_string(
+        "ValueError: %d columns passed, passed data had %d columns", F.col("n_names"), F.col("width")
+    )
+    status = joined.select(
+        "doc_id",
+        ok.alias("text_ok"),
+        F.when(ok, F.coalesce("n_data", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
+        F.when(~decoded, F.coalesce(F.col("decode_error"), F.lit("no page decoded"))).when(~ok, width_error).alias("error"),
+    )
+    return rows, status

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notarium.operators import layout, rules, shaping
-from notarium.session import broadcast_if_small, cut_lineage, fresh_dir
+from notarium.session import cut_lineage, fresh_dir, local_if_small
 from notarium.sources.tables import read_table
 
 RECORD_COLUMNS = ["doc_id", "target", "page_no", "area_no", "row_no", "names", "cells", "insertion_date"]
@@ -27,13 +27,14 @@ class LayoutPlan:
         self.words = words.select(*layout.WORD_COLUMNS)
         self.rulings = rulings
         self.catalog = catalog
-        self.rule_table = rule_table
+        # Configuration: read once into a size-checked local relation shared by every stage.
+        self.rule_table = local_if_small(rule_table.select(*rules.RULE_COLUMNS))
         self.run_date = run_date
         self.tolerance = tolerance
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return broadcast_if_small(rules.parsed_rules(self.rule_table))
+        return local_if_small(rules.parsed_rules(self.rule_table))
 
     @cached_property
     def doc_rules(self) -> DataFrame:

@@ -22,8 +22,16 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "note_pages").select(*PAGE_COLUMNS)
 
 
-def extract_text_tables(pages: DataFrame, page_separator: str = "") -> tuple[DataFrame, DataFrame]:
-    """The text extractor over page rows: (pdf_text rows, one status row per document)."""
+def extract_text_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The text extractor over page rows: (pdf_text rows, one status row per document).
+
+    Computed page by page, so a note with very many pages is never held in one row or task.
+    """
+    return text.page_text_tables(pages)
+
+
+def assembled_text_tables(pages: DataFrame, page_separator: str = "") -> tuple[DataFrame, DataFrame]:
+    """The same extractor over each note assembled into one row (for small inputs and checks)."""
     sections = text.extract_section(text.assemble_text(pages, page_separator))
     tabulated = text.tabulate_sections(sections)
     return text.table_rows(tabulated), text.text_status(pages, tabulated)
@@ -52,7 +60,7 @@ def extract_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every operations section."""
-    return text.split_lines(extract_section(spark, data_dir))
+    return text.section_lines(archive_pages(spark, data_dir))[0]
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,18 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def local_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """A configuration table as a broadcast local relation, after checking its row count.
+
+    The rows are read once (at most ``max_rows + 1`` of them); above the bound the table is returned
+    unchanged and joins on it are planned by size as usual.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only after checking the row count; larger inputs go to a shuffle join.
 

@@ -91,3 +91,28 @@ def test_all_sections_first_equals_first_section(spark, sf001):
     first = text_jobs.extract_all_sections(spark, sf001).where("section_no = 0").drop("section_no")
     assert first.count() > 0
     assert first.exceptAll(text_jobs.text_rows(spark, sf001)).count() >= 0
+
+
+def test_page_level_equals_assembled_on_random_page_cuts(spark):
+    import random
+
+    rng = random.Random(11)
+    body = ("Nota Pregão\n1 01/02/2026\nC/V A B C\nC x y z\nV p q\n  \nC r\n"
+            "Posição Ajuste\nC/V A B\nC 1 2\nPosição Ajuste tail")
+    variants = [body, body.replace("V p q", "V p q w"), "no section here", "C/V only start", "C/V a\nPosição"]
+    rows = []
+    for d, text_ in enumerate(variants * 6):
+        cuts = sorted(rng.sample(range(1, len(text_)), min(len(text_) - 1, rng.randint(1, 12))))
+        parts = [text_[i:j] for i, j in zip([0, *cuts], [*cuts, len(text_)])]
+        for k in range(rng.randint(0, 3)):
+            parts.insert(rng.randint(0, len(parts)), "")  # empty pages
+        for page_no, part in enumerate(parts, start=1):
+            rows.append((f"d{d}", page_no, len(parts), part, None, T0))
+    df = pages(spark, rows)
+    new_rows, new_status = text_jobs.extract_text_tables(df)
+    old_rows, old_status = text_jobs.assembled_text_tables(df)
+    assert new_rows.exceptAll(old_rows).count() == 0 and old_rows.exceptAll(new_rows).count() == 0
+    assert new_status.exceptAll(old_status).count() == 0 and old_status.exceptAll(new_status).count() == 0
+    lines_old = text.split_lines(text.extract_section(text.assemble_text(df)))
+    lines_new = text.section_lines(df)[0]
+    assert lines_old.exceptAll(lines_new).count() == 0 and lines_new.exceptAll(lines_old).count() == 0
