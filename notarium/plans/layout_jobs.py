@@ -56,23 +56,33 @@ class LayoutPlan:
     def cropped(self) -> DataFrame:
         return layout.crop_regions(self.words, self.page_regions)
 
+    @cached_property
+    def stream_words(self) -> DataFrame:
+        """Cropped words of stream regions, with the region's separators (null when it has none)."""
+        seps = self.attributes.select("rule", "region", "area_no", "separators")
+        return self.cropped.where(F.col("flavor") != "lattice").join(seps, ["rule", "region", "area_no"])
+
     @cached_property
     def clustered(self) -> DataFrame:
-        return layout.cluster_rows(self.cropped.where(F.col("flavor") != "lattice"), self.tolerance)
+        """Text rows of every stream fragment; each word is clustered once, in its own branch."""
+        return self.fixed_rows.unionByName(self.open_rows)
+
+    @cached_property
+    def fixed_rows(self) -> DataFrame:
+        return layout.cluster_rows(self.stream_words.where(F.col("separators").isNotNull()), self.tolerance)
+
+    @cached_property
+    def open_rows(self) -> DataFrame:
+        return layout.cluster_rows(self.stream_words.where(F.col("separators").isNull()), self.tolerance)
 
     @cached_property
     def inferred(self) -> DataFrame:
-        seps = self.attributes.select("rule", "region", "area_no", "separators")
-        open_rows = self.clustered.join(seps, ["rule", "region", "area_no"]).where(F.col("separators").isNull())
-        return layout.infer_separators(open_rows)
+        return layout.infer_separators(self.open_rows)
 
     @cached_property
     def columns(self) -> DataFrame:
-        seps = self.attributes.select("rule", "region", "area_no", F.col("separators").alias("rule_seps"))
-        rows = self.clustered.join(seps, ["rule", "region", "area_no"])
-        fixed = rows.where(F.col("rule_seps").isNotNull()).withColumnRenamed("rule_seps", "separators")
-        open_rows = rows.where(F.col("rule_seps").isNull()).drop("rule_seps").join(self.inferred, layout.FRAGMENT)
-        return layout.assign_columns(fixed.unionByName(open_rows))
+        inferred = self.open_rows.drop("separators").join(self.inferred, layout.FRAGMENT)
+        return layout.assign_columns(self.fixed_rows.unionByName(inferred))
 
     @cached_property
     def stream_grids(self) -> DataFrame:
@@ -231,16 +241,14 @@ def cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column numbers of the clustered words of regions with separators."""
     p = plan(spark, data_dir)
-    seps = p.attributes.select("rule", "region", "area_no", "separators")
-    rows = p.clustered.where(F.col("left").isNotNull()).join(seps, ["rule", "region", "area_no"]).where(F.col("separators").isNotNull())
+    rows = p.fixed_rows.where(F.col("left").isNotNull())
     return layout.assign_columns(rows).select(*FRAGMENT_KEY, "row_no", "word_no", "x0", "text", "col_no")
 
 
 def build_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grids of the template regions (area and separators given)."""
     p = plan(spark, data_dir)
-    seps = p.attributes.select("rule", "region", "area_no", "separators")
-    rows = p.clustered.where(F.col("left").isNotNull()).join(seps, ["rule", "region", "area_no"]).where(F.col("separators").isNotNull())
+    rows = p.fixed_rows.where(F.col("left").isNotNull())
     return layout.build_grid(layout.assign_columns(rows)).select(*FRAGMENT_KEY, "row_no", "cells")
 
 
@@ -384,3 +392,97 @@ def widen_records(spark: SparkSession, data_dir: str, target: str = "fatura_jorn
 
     records = plan(spark, data_dir, run_date).records.where(F.col("target") == target)
     return shaping.widen(records, target_names(records), ["doc_id", "page_no", "area_no", "row_no", "insertion_date"])
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------------
+# Independent statements of the rule, page and crop steps over the tables registered as views.
+
+_TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+
+_DOC_RULES = f"""
+known AS (SELECT DISTINCT lower({_TRIM.format('rule')}) AS rule FROM layout_rules),
+labelled AS (
+  SELECT doc_id, rule FROM (
+    SELECT doc_id, lower({_TRIM.format('rule')}) AS rule,
+           row_number() OVER (PARTITION BY doc_id ORDER BY uploaded_at DESC, lower({_TRIM.format('rule')})) AS rn
+    FROM note_catalog WHERE lower({_TRIM.format('rule')}) IN (SELECT rule FROM known)) t WHERE rn = 1)
+"""
+
+RESOLVE_RULES_SQL = f"""
+WITH {_DOC_RULES},
+docs AS (SELECT doc_id FROM note_words UNION SELECT doc_id FROM note_pages UNION SELECT path FROM note_files)
+SELECT d.doc_id, coalesce(l.rule, 'jornada') AS rule FROM docs d LEFT JOIN labelled l USING (doc_id)
+"""
+
+_REGIONS = f"""
+{_DOC_RULES},
+docs AS (SELECT DISTINCT doc_id FROM note_words),
+doc_rules AS (SELECT d.doc_id, coalesce(l.rule, 'jornada') AS rule FROM docs d LEFT JOIN labelled l USING (doc_id)),
+one_row AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rule, region, area_no) AS k FROM layout_rules) t WHERE k = 1),
+parsed AS (
+  SELECT lower({_TRIM.format('rule')}) AS rule, region, area_no,
+         list_transform(string_split(regexp_replace(table_area, '\s+', '', 'g'), ','), lambda v: TRY_CAST(v AS DOUBLE)) AS a,
+         CASE WHEN columns IS NOT NULL THEN
+           list_transform(string_split(regexp_replace(columns, '\s+', '', 'g'), ','), lambda v: TRY_CAST(v AS DOUBLE)) END AS separators,
+         coalesce(region_flavor, flavor) AS flavor, coalesce(region_pages, pages) AS pages,
+         coalesce(strip_text, '') AS strip_text, coalesce(fix, true) AS fix, coalesce(sanitize, true) AS sanitize
+  FROM one_row),
+regions AS (
+  SELECT d.doc_id, d.rule, p.region, p.area_no,
+         CASE WHEN len(p.a) = 4 AND list_bool_and(list_transform(p.a, lambda v: v IS NOT NULL)) THEN p.a[1] END AS "left",
+         CASE WHEN len(p.a) = 4 AND list_bool_and(list_transform(p.a, lambda v: v IS NOT NULL)) THEN p.a[2] END AS top,
+         CASE WHEN len(p.a) = 4 AND list_bool_and(list_transform(p.a, lambda v: v IS NOT NULL)) THEN p.a[3] END AS "right",
+         CASE WHEN len(p.a) = 4 AND list_bool_and(list_transform(p.a, lambda v: v IS NOT NULL)) THEN p.a[4] END AS bottom,
+         p.separators, p.flavor, p.pages, p.strip_text, p.fix, p.sanitize
+  FROM doc_rules d JOIN parsed p USING (rule)),
+word_pages AS (
+  SELECT doc_id, page_no, max(page_no) OVER (PARTITION BY doc_id) AS last_page
+  FROM (SELECT DISTINCT doc_id, page_no FROM note_words) t),
+selected AS (
+  SELECT DISTINCT r.doc_id, r.region, p.page_no
+  FROM (SELECT DISTINCT doc_id, region, pages FROM regions) r JOIN word_pages p USING (doc_id)
+  WHERE len(list_filter(list_transform(string_split(lower(r.pages), ','), lambda s: regexp_replace(s, '\s+', '', 'g')),
+        lambda it: it = 'all'
+          OR (regexp_full_match(it, '\d+') AND p.page_no = TRY_CAST(it AS INTEGER))
+          OR (regexp_full_match(it, '\d+-\d+') AND p.page_no BETWEEN TRY_CAST(split_part(it, '-', 1) AS INTEGER) AND TRY_CAST(split_part(it, '-', 2) AS INTEGER))
+          OR (regexp_full_match(it, '\d+-end') AND p.page_no BETWEEN TRY_CAST(split_part(it, '-', 1) AS INTEGER) AND p.last_page))) > 0)
+"""
+
+APPLY_RULES_SQL = f"""
+WITH {_REGIONS}
+SELECT doc_id, rule, region, area_no, "left", top, "right", bottom, separators, flavor, pages, strip_text, fix, sanitize FROM regions
+"""
+
+SELECT_PAGES_SQL = f"WITH {_REGIONS} SELECT doc_id, region, page_no FROM selected"
+
+_CROP = f"""
+{_REGIONS},
+crop AS (
+  SELECT DISTINCT w.doc_id, r.region, r.area_no, w.page_no, w.word_no, w.x0, w.y0, w.x1, w.y1, w.text
+  FROM note_words w
+  JOIN regions r ON r.doc_id = w.doc_id
+  JOIN selected s ON s.doc_id = w.doc_id AND s.region = r.region AND s.page_no = w.page_no
+  WHERE r."left" IS NOT NULL
+    AND (w.x0 + w.x1) / 2 BETWEEN r."left" AND r."right" AND (w.y0 + w.y1) / 2 BETWEEN r.bottom AND r.top)
+"""
+
+CROP_REGIONS_SQL = f"WITH {_CROP} SELECT * FROM crop"
+
+CLUSTER_ROWS_SQL = f"""
+WITH {_CROP},
+ordered AS (
+  SELECT *, CASE WHEN lag(y0) OVER w - y0 > 2.0 + 1e-9 THEN 1 ELSE 0 END AS opens
+  FROM crop WINDOW w AS (PARTITION BY doc_id, region, page_no, area_no ORDER BY y0 DESC, x0, word_no, x1, y1, text))
+SELECT doc_id, region, page_no, area_no, word_no, x0, x1, y0, text,
+       CAST(sum(opens) OVER (PARTITION BY doc_id, region, page_no, area_no ORDER BY y0 DESC, x0, word_no, x1, y1, text
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS row_no
+FROM ordered
+"""
+
+ROUTE_TABLES_SQL = f"""
+SELECT DISTINCT lower({_TRIM.format('rule')}) AS rule, region,
+       CASE WHEN region = 'main' THEN lower('fatura_' || coalesce(rule_name, 'default_main'))
+            ELSE lower('fatura_' || coalesce(rule_name, 'default_small') || '_small') END AS target
+FROM (SELECT *, max(name) OVER (PARTITION BY rule) AS rule_name FROM layout_rules) t
+WHERE region IN ('main', 'small')
+"""
