@@ -486,3 +486,36 @@ SELECT DISTINCT lower({_TRIM.format('rule')}) AS rule, region,
 FROM (SELECT *, max(name) OVER (PARTITION BY rule) AS rule_name FROM layout_rules) t
 WHERE region IN ('main', 'small')
 """
+
+_COLUMNS = f"""
+{_CROP.replace("SELECT DISTINCT w.doc_id, r.region, r.area_no,", "SELECT DISTINCT w.doc_id, r.region, r.area_no, r.separators, r.flavor,")},
+ordered AS (
+  SELECT *, CASE WHEN lag(y0) OVER w - y0 > 2.0 + 1e-9 THEN 1 ELSE 0 END AS opens
+  FROM crop WHERE flavor <> 'lattice' AND separators IS NOT NULL
+  WINDOW w AS (PARTITION BY doc_id, region, page_no, area_no ORDER BY y0 DESC, x0, word_no, x1, y1, text)),
+rows_ AS (
+  SELECT *, CAST(sum(opens) OVER (PARTITION BY doc_id, region, page_no, area_no
+                                  ORDER BY y0 DESC, x0, word_no, x1, y1, text
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS row_no
+  FROM ordered),
+cols AS (
+  SELECT *, CAST(len(list_filter(separators, lambda s: s <= (x0 + x1) / 2)) AS INTEGER) AS col_no FROM rows_)
+"""
+
+ASSIGN_COLUMNS_SQL = f"""
+WITH {_COLUMNS}
+SELECT doc_id, region, page_no, area_no, row_no, word_no, x0, text, col_no FROM cols
+"""
+
+BUILD_GRID_SQL = f"""
+WITH {_COLUMNS},
+grid_rows AS (SELECT DISTINCT doc_id, region, page_no, area_no, row_no, len(separators) AS n_sep FROM cols),
+slots AS (SELECT g.*, unnest(generate_series(0, n_sep)) AS c FROM grid_rows g),
+cells AS (
+  SELECT doc_id, region, page_no, area_no, row_no, col_no AS c, string_agg(text, ' ' ORDER BY x0, word_no) AS cell
+  FROM cols GROUP BY ALL)
+SELECT s.doc_id, s.region, s.page_no, s.area_no, s.row_no,
+       list(coalesce(cl.cell, '') ORDER BY s.c) AS cells
+FROM slots s LEFT JOIN cells cl USING (doc_id, region, page_no, area_no, row_no, c)
+GROUP BY s.doc_id, s.region, s.page_no, s.area_no, s.row_no
+"""
