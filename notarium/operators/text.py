@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notarium.functions.strings import TOKEN_PATTERN, micros, regex_literal
+from notarium.session import cut_lineage
 
 SECTION_START = "C/V"
 SECTION_END = "\nPosição Ajuste"
@@ -254,7 +255,8 @@ def tabulate_lines(token_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_text_tables(pages: DataFrame, start: str = SECTION_START, end: str = SECTION_END) -> tuple[DataFrame, DataFrame]:
     """The text extractor over page rows, page by page: (pdf_text rows, one status row per document)."""
     lines, _ = section_lines(pages, start, end)
-    rows, shape = tabulate_lines(tokenize_lines(lines))
+    # Materialized once: the header, widest-row and numbering branches all read the token lines.
+    rows, shape = tabulate_lines(cut_lineage(tokenize_lines(lines), "token-lines"))
     per_doc = pages.groupBy("doc_id").agg(F.count("page_no").alias("n_page_rows"), F.min("error").alias("decode_error"))
     joined = per_doc.join(shape, "doc_id", "left")
     decoded = F.col("n_page_rows") > 0
