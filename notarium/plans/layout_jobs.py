@@ -64,16 +64,16 @@ class LayoutPlan:
 
     @cached_property
     def clustered(self) -> DataFrame:
-        """Text rows of every stream fragment; each word is clustered once, in its own branch."""
-        return self.fixed_rows.unionByName(self.open_rows)
+        """Text rows of every stream fragment (one window over all stream words)."""
+        return layout.cluster_rows(self.stream_words, self.tolerance)
 
     @cached_property
     def fixed_rows(self) -> DataFrame:
-        return layout.cluster_rows(self.stream_words.where(F.col("separators").isNotNull()), self.tolerance)
+        return self.clustered.where(F.col("separators").isNotNull())
 
     @cached_property
     def open_rows(self) -> DataFrame:
-        return layout.cluster_rows(self.stream_words.where(F.col("separators").isNull()), self.tolerance)
+        return self.clustered.where(F.col("separators").isNull())
 
     @cached_property
     def inferred(self) -> DataFrame:
