@@ -81,7 +81,7 @@ def retire_sources(spark: SparkSession, data_dir: str, manifest_dir: str | None
     return spark.read.parquet(f"{manifest_dir}/retire_manifest")
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------------
+# -- the same results as DuckDB statements, for checking ------------------------------------------
 
 _DISTINCT_HISTORY = "(SELECT DISTINCT * FROM load_history)"
 

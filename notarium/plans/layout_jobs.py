@@ -394,7 +394,7 @@ def widen_records(spark: SparkSession, data_dir: str, target: str = "fatura_jorn
     return shaping.widen(records, target_names(records), ["doc_id", "page_no", "area_no", "row_no", "insertion_date"])
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------------
+# -- the same results as DuckDB statements, for checking ------------------------------------------
 # Independent statements of the rule, page and crop steps over the tables registered as views.
 
 _TRIM = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"

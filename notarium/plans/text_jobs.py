@@ -139,7 +139,7 @@ def page_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.page_count_quantiles(archive_pages(spark, data_dir))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------------
+# -- the same results as DuckDB statements, for checking ------------------------------------------
 # Independent statements of what the text reports return, over the tables registered as views.
 
 # White space for RE2: Unicode White_Space plus U+001C..U+001F.

@@ -97,6 +97,7 @@ def test_page_level_equals_assembled_on_random_page_cuts(spark):
     import random
 
     rng = random.Random(11)
+    # a note text made up for the test
     body = ("Nota Pregão\n1 01/02/2026\nC/V A B C\nC x y z\nV p q\n  \nC r\n"
             "Posição Ajuste\nC/V A B\nC 1 2\nPosição Ajuste tail")
     variants = [body, body.replace("V p q", "V p q w"), "no section here", "C/V only start", "C/V a\nPosição"]
