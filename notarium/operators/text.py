@@ -165,17 +165,56 @@ def all_sections(texts: DataFrame, start: str = SECTION_START, end: str = SECTIO
 # short carry of the preceding text) goes through per-document windows.
 
 
+# Pages (or lines) per bucket in the two-level running sums below: a window partition never holds more
+# than one bucket of one note, and the bucket-level window has one row per bucket.
+BUCKET = 4096
+
+
+def exclusive_prefix_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, bucket: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` with a smaller ``order``.
+
+    Two levels, so no window partition grows with the group: bucket totals are summed over a window of
+    one row per bucket, and rows are summed within their bucket.
+    """
+    b = F.floor(F.col(order) / (bucket or BUCKET)).alias("_bucket")
+    with_b = df.select("*", b)
+    totals = with_b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    bucket_off = totals.select(
+        *keys, "_bucket", F.coalesce(F.sum("_total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_boff")
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    local = F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        with_b.withColumn("_loff", local)
+        .join(bucket_off, [*keys, "_bucket"])
+        .withColumn(out, F.col("_boff") + F.col("_loff"))
+        .drop("_bucket", "_boff", "_loff")
+    )
+
+
 def _page_meta(pages: DataFrame, carry_len: int) -> DataFrame:
-    """Per non-empty page: off (characters before it in the note) and carry (the preceding text's tail)."""
+    """Per non-empty page: off (characters before it in the note) and carry (the preceding text's tail).
+
+    Every page here has at least one character, so the tails of the previous ``carry_len`` pages, or of
+    the previous ``carry_len`` buckets, always cover ``carry_len`` characters.
+    """
     meta = pages.select("doc_id", "page_no", F.length("text").alias("n"), F.right("text", F.lit(carry_len)).alias("tail"))
-    w = Window.partitionBy("doc_id").orderBy("page_no")
-    before = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    # every page here has at least one character, so the previous carry_len pages cover the carry
-    previous = F.collect_list("tail").over(w.rowsBetween(-carry_len, -1))
-    return meta.select(
-        "doc_id", "page_no", "n",
-        F.coalesce(before, F.lit(0)).alias("off"),
-        F.right(F.array_join(previous, ""), F.lit(carry_len)).alias("carry"),
+    meta = exclusive_prefix_sum(meta, ["doc_id"], "page_no", "n", "off").withColumn("_bucket", F.floor(F.col("page_no") / BUCKET))
+    # the tail of each bucket's text, then the carry into each bucket from the buckets before it
+    bucket_tail = meta.groupBy("doc_id", "_bucket").agg(
+        F.right(F.array_join(F.array_sort(F.collect_list(F.struct("page_no", "tail"))).tail, ""), F.lit(carry_len)).alias("btail")
+    )
+    by_bucket = Window.partitionBy("doc_id").orderBy("_bucket")
+    bucket_carry = bucket_tail.select(
+        "doc_id", "_bucket",
+        F.right(F.array_join(F.collect_list("btail").over(by_bucket.rowsBetween(-carry_len, -1)), ""), F.lit(carry_len)).alias("bcarry"),
+    )
+    within = Window.partitionBy("doc_id", "_bucket").orderBy("page_no")
+    previous = F.array_join(F.collect_list("tail").over(within.rowsBetween(-carry_len, -1)), "")
+    return meta.withColumn("_prev", previous).join(bucket_carry, ["doc_id", "_bucket"]).select(
+        "doc_id", "page_no", "n", "off",
+        F.right(F.concat(F.coalesce("bcarry", F.lit("")), F.col("_prev")), F.lit(carry_len)).alias("carry"),
     )
 
 
@@ -207,11 +246,8 @@ def section_lines(pages: DataFrame, start: str = SECTION_START, end: str = SECTI
         .select("doc_id", "page_no", F.substring("text", (a - F.col("off") + 1).cast("int"), (b - a).cast("int")).alias("piece"))
     )
     newlines = F.length("piece") - F.length(F.replace("piece", F.lit("\n"), F.lit("")))
-    w = Window.partitionBy("doc_id").orderBy("page_no")
     counted = pieces.select("doc_id", "page_no", newlines.alias("nl"))
-    based = counted.select(
-        "doc_id", "page_no", F.coalesce(F.sum("nl").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base")
-    )
+    based = exclusive_prefix_sum(counted, ["doc_id"], "page_no", "nl", "base").select("doc_id", "page_no", "base")
     fragments = pieces.join(based, ["doc_id", "page_no"]).select(
         "doc_id", "page_no", "base", F.posexplode(F.split("piece", "\n", -1)).alias("k", "fragment")
     )
@@ -239,8 +275,9 @@ def tabulate_lines(token_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.col("width").isNull() | (F.col("width") == F.size("names"))).alias("ok"),
         )
     )
-    w = Window.partitionBy("doc_id").orderBy("line_no")
-    ranked = data.select("doc_id", "line_no", (F.row_number().over(w) - 1).cast("int").alias("row_no"))
+    ranked = exclusive_prefix_sum(
+        data.select("doc_id", "line_no", F.lit(1).alias("one")), ["doc_id"], "line_no", "one", "row_no"
+    ).select("doc_id", "line_no", F.col("row_no").cast("int").alias("row_no"))
     rows = (
         data.join(ranked, ["doc_id", "line_no"])
         .join(shape.where("ok").select("doc_id"), "doc_id", "left_semi")

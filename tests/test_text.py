@@ -93,9 +93,12 @@ def test_all_sections_first_equals_first_section(spark, sf001):
     assert first.exceptAll(text_jobs.text_rows(spark, sf001)).count() >= 0
 
 
-def test_page_level_equals_assembled_on_random_page_cuts(spark):
+@pytest.mark.parametrize("bucket", [4096, 2])
+def test_page_level_equals_assembled_on_random_page_cuts(spark, monkeypatch, bucket):
     import random
 
+    monkeypatch.setattr(text, "BUCKET", bucket)
+
     rng = random.Random(11)
     # a note text made up for the test
     body = ("Nota Pregão\n1 01/02/2026\nC/V A B C\nC x y z\nV p q\n  \nC r\n"
