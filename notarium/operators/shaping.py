@@ -59,9 +59,14 @@ def union_fragments(rows: DataFrame) -> DataFrame:
     repeated name counts. Equal rows are all kept.
     """
     per_fragment = rows.groupBy(*FRAGMENT).agg(F.min_by("names", "row_no").alias("frag_names"))
-    region_names = per_fragment.groupBy("doc_id", "region").agg(
+    # One entry per distinct name list (with its first fragment), not per page: a note that repeats
+    # its table on every page contributes one list however many pages it has.
+    layouts = per_fragment.groupBy("doc_id", "region", "frag_names").agg(
+        F.min(F.struct("page_no", "area_no")).alias("first")
+    )
+    region_names = layouts.groupBy("doc_id", "region").agg(
         F.array_distinct(
-            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("page_no", "area_no", "frag_names"))), lambda f: f.frag_names))
+            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("first", "frag_names"))), lambda f: f.frag_names))
         ).alias("all_names")
     )
     aligned = F.transform("all_names", lambda n: F.get(F.col("cells"), F.array_position(F.col("names"), n).cast("int") - 1))
