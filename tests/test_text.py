@@ -120,3 +120,11 @@ def test_page_level_equals_assembled_on_random_page_cuts(spark, monkeypatch, buc
     lines_old = text.split_lines(text.extract_section(text.assemble_text(df)))
     lines_new = text.section_lines(df)[0]
     assert lines_old.exceptAll(lines_new).count() == 0 and lines_new.exceptAll(lines_old).count() == 0
+
+
+def test_size_routing_equals_each_form(spark, sf001):
+    pages_ = text_jobs.archive_pages(spark, sf001)
+    routed_rows, routed_status = text_jobs.extract_text_tables(pages_, max_assembled_chars=1500)
+    page_rows, page_status = text.page_text_tables(pages_)
+    assert routed_rows.exceptAll(page_rows).count() == 0 and page_rows.exceptAll(routed_rows).count() == 0
+    assert routed_status.exceptAll(page_status).count() == 0 and page_status.exceptAll(routed_status).count() == 0
