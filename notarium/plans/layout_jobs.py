@@ -145,13 +145,18 @@ class LayoutPlan:
         return shaping.sanitize_names(self.stamped)
 
     @cached_property
-    def records(self) -> DataFrame:
-        """The target records (materialized: every report reads them more than once)."""
-        return cut_lineage(self.sanitized.select(
+    def record_rows(self) -> DataFrame:
+        """The target records as a plan (for jobs that write them once themselves)."""
+        return self.sanitized.select(
             "doc_id",
             rules.target_name(F.col("region"), F.col("name")).alias("target"),
             "page_no", "area_no", "row_no", "names", "cells", "insertion_date",
-        ))
+        )
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The target records, materialized: the reports read them more than once."""
+        return cut_lineage(self.record_rows, "layout-records")
 
     def status(self, records: DataFrame | None = None) -> DataFrame:
         """doc_id, table_ok, n_rows: every document with words succeeds, whatever its layout yields."""
@@ -375,7 +380,7 @@ def load_archive_layout(
     """Shape every archive note's regions into the fatura targets and record one status per document."""
     out_dir = out_dir or fresh_dir(spark, "archive-layout")
     p = plan(spark, data_dir, run_date)
-    write_targets(p.records, out_dir)
+    write_targets(p.record_rows, out_dir)
     written = read_targets(spark, out_dir)
     p.status(written).write.mode("overwrite").parquet(f"{out_dir}/layout_status")
     return written
