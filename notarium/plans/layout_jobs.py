@@ -524,3 +524,21 @@ SELECT s.doc_id, s.region, s.page_no, s.area_no, s.row_no,
 FROM slots s LEFT JOIN cells cl USING (doc_id, region, page_no, area_no, row_no, c)
 GROUP BY s.doc_id, s.region, s.page_no, s.area_no, s.row_no
 """
+
+PROFILE_LAYOUT_SQL = f"""
+WITH {_CROP},
+inside AS (
+  SELECT DISTINCT c.doc_id, d.rule, c.region, c.page_no, c.word_no, c.x0, c.y0, c.x1, c.y1, c.text
+  FROM crop c JOIN doc_rules d USING (doc_id)),
+areas AS (
+  SELECT DISTINCT rule, region FROM parsed
+  WHERE len(a) = 4 AND list_bool_and(list_transform(a, lambda v: v IS NOT NULL))),
+per_rule AS (SELECT rule, count(*) AS n_docs FROM doc_rules GROUP BY rule),
+words AS (
+  SELECT rule, region, count(*) AS n_words, min(x0) AS min_x0, min(y0) AS min_y0, max(x1) AS max_x1,
+         max(y1) AS max_y1, count(DISTINCT doc_id) AS n_filled
+  FROM inside GROUP BY rule, region)
+SELECT a.rule, a.region, coalesce(p.n_docs, 0) AS n_docs, coalesce(w.n_words, 0) AS n_words,
+       w.min_x0, w.min_y0, w.max_x1, w.max_y1, coalesce(p.n_docs, 0) - coalesce(w.n_filled, 0) AS n_empty
+FROM areas a LEFT JOIN per_rule p USING (rule) LEFT JOIN words w USING (rule, region)
+"""

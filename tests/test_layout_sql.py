@@ -12,7 +12,7 @@ from notarium.plans import layout_jobs
 
 @pytest.mark.parametrize("name", [
     "resolve_rules", "apply_rules", "select_pages", "crop_regions", "cluster_rows", "route_tables",
-    "assign_columns", "build_grid",
+    "assign_columns", "build_grid", "profile_layout",
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_layout_steps_match_duckdb(spark, name, folder):
