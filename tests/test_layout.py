@@ -117,12 +117,15 @@ def test_route_and_validate_rules(spark):
         ("a", None, "main", 0, "1,10,5,2", "1,2", "stream", "1-end", None, None, None, None, None, None),
         ("a", None, "small", 0, None, None, "stream", "1-end", None, None, None, None, None, None),
         ("b", "B", "small", 0, "10,1,5,2", "3,2", "grid", "x", None, None, None, None, None, None),
+        ("c", "C", "main", 0, None, None, "stream", "all", None, " 1 - 2 , 4", None, None, None, None),
+        ("c", "C", "header", 0, None, None, "lattice", "all", None, None, None, None, None, None),
     ], RULES)
     routes = {(r.rule, r.region): r.target for r in rules.route_tables(table).collect()}
     assert routes == {("a", "main"): "fatura_default_main", ("a", "small"): "fatura_default_small_small",
-                      ("b", "small"): "fatura_b_small"}
+                      ("b", "small"): "fatura_b_small", ("c", "main"): "fatura_c"}
     checks = {r.rule: (r.ok, r.problems) for r in rules.validate_rules(table).collect()}
-    assert checks == {"a": (True, []), "b": (False, ["bad_area", "bad_columns", "bad_flavor", "bad_pages", "no_main"])}
+    assert checks == {"a": (True, []), "b": (False, ["bad_area", "bad_columns", "bad_flavor", "bad_pages", "no_main"]),
+                      "c": (False, ["flavor_conflict"])}
 
 
 def test_infer_separators_merges_overlaps(spark):
