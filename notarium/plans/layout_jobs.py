@@ -419,7 +419,7 @@ docs AS (SELECT doc_id FROM note_words UNION SELECT doc_id FROM note_pages UNION
 SELECT d.doc_id, coalesce(l.rule, 'jornada') AS rule FROM docs d LEFT JOIN labelled l USING (doc_id)
 """
 
-_REGIONS = f"""
+_REGIONS = rf"""
 {_DOC_RULES},
 docs AS (SELECT DISTINCT doc_id FROM note_words),
 doc_rules AS (SELECT d.doc_id, coalesce(l.rule, 'jornada') AS rule FROM docs d LEFT JOIN labelled l USING (doc_id)),

@@ -74,13 +74,3 @@ def local_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     if len(rows) > max_rows:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the row count; larger inputs go to a shuffle join.
-
-    Meant for configuration tables (layout rules) whose size does not grow with the corpus.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
