@@ -7,11 +7,10 @@ them, and the host's verdict is joined back to its documents. All of it is DataF
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notarium.llm.columns import bound
 from notarium.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -20,11 +19,6 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` needs it inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside ``WINDOW_WORDS``-word windows that occur twice or more in the text."""
 
@@ -42,11 +36,11 @@ def _repeated_words(words: Column) -> Column:
 
     def of(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _bound(placed, among)).otherwise(0)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bound(placed, among)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
     windows = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))
-    return F.when(F.size(words) >= WINDOW_WORDS, _bound(windows, of)).otherwise(0)
+    return F.when(F.size(words) >= WINDOW_WORDS, bound(windows, of)).otherwise(0)
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -61,9 +55,9 @@ def measured(docs: DataFrame) -> DataFrame:
     measures = docs.select(
         "doc_id",
         F.col("source").alias("host"),
-        _bound(F.array_remove(F.split(text, SPACE), ""), of_words).alias("words"),
+        bound(F.array_remove(F.split(text, SPACE), ""), of_words).alias("words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
+        bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
     ).select("doc_id", "host", "words.*", "n_symbols", "n_dup_lines")
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
