@@ -33,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cut = repeated_passages(docs, with_text=True).where("n_removed > 0").select("doc_id", F.col("text").alias("_rest"))
+    cut = repeated_passages(docs, with_text=True).where("n_removed > 0").select("doc_id", F.col("n_bytes").alias("_bytes"), F.col("text").alias("_rest"))
     rest = F.coalesce("_rest", "text")
-    changed = docs.join(cut, "doc_id", "left").where("_rest is null or _rest <> ''").withColumn("text", rest)
+    # Rows that share a doc_id are told apart by their sizes.
+    same = [docs["doc_id"] == cut["doc_id"], F.octet_length(docs["text"]) == cut["_bytes"]]
+    cut = cut.dropDuplicates(["doc_id", "_bytes"])
+    changed = docs.join(cut, same, "left").drop(cut["doc_id"]).where("_rest is null or _rest <> ''").withColumn("text", rest)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.length("_rest").cast("long")))
     return changed.select(docs.columns)

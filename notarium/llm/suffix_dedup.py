@@ -29,7 +29,7 @@ from notarium.session import cut_lineage
 
 KEY_BYTES = 20
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 48 << 20
+BUCKET_BYTES = 16 << 20
 _WINDOWS_AT_ONCE = 1 << 19
 
 
@@ -143,23 +143,46 @@ class _Block:
     def shared_stretches(self, shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Stretches whose keys are shared, without repetitions, and which of these each stretch is.
 
-        Returns (stretches, number of each stretch or -1), sorted by key. Of equal texts the stretch of
-        the smallest doc_id is taken. A stretch is shorter than two windows, so the first and last
-        window's hashes and the length tell its text.
+        Returns (stretches, number of each stretch or -1); see ``_distinct``.
         """
         s, found = self.stretches, np.full(len(self.key_of), -1, np.int64)
         chosen = np.flatnonzero(shared[self.key_of])
-        if not len(chosen):
-            return chosen, found
-        signs = s.lengths[chosen].astype(np.uint64)
-        for at in (s.starts[chosen], s.starts[chosen] + s.lengths[chosen] - 1):
-            for i in range(width):
-                signs = signs * np.uint64(0x9E3779B97F4A7C15) + self.data[at + i]
-        order = np.lexsort((self.ids[self.doc_of[chosen]], signs, s.keys[chosen]))
-        ordered = chosen[order]
-        new = np.concatenate(([True], (np.diff(signs[order]) != 0) | (np.diff(s.keys[ordered]) != 0)))
-        found[ordered] = np.cumsum(new) - 1
-        return ordered[new], found
+        first, number = _distinct(s.keys[chosen], self.data, s.starts[chosen], s.lengths[chosen], self.ids[self.doc_of[chosen]], width)
+        found[chosen] = number
+        return chosen[first], found
+
+
+def _distinct(
+    keys: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, owners: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches with different texts, in the order of their keys, and which of these each one is.
+
+    Of equal texts the one with the smallest owner is taken. A stretch is shorter than two windows, so its
+    length and the hashes of its first and last window tell its text.
+    """
+    signs = lengths.astype(np.uint64)
+    for at in (starts, starts + lengths - 1):
+        for i in range(width):
+            signs = signs * np.uint64(0x9E3779B97F4A7C15) + data[at + i]
+    order = np.lexsort((owners, signs, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(signs[order]) != 0) | (np.diff(keys[order]) != 0)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one range after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(rows: list[dict], name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(zstandard.decompress(row[name]), kind) for row in rows])
 
 
 def _binary_rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -208,8 +231,8 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
     nothing. Rows without a doc_id are left out; rows that share one are held against other documents,
     not each other. All strings are judged on the input, not on what is left of other documents.
     """
-    if width < KEY_BYTES + 8:
-        raise ValueError(f"passages need at least {KEY_BYTES + 8} bytes")
+    if not KEY_BYTES < width < 256:
+        raise ValueError(f"passages need more than {KEY_BYTES} and fewer than 256 bytes")
     blocks = cut_lineage(_blocks(docs), "text-blocks")
     n_buckets = int(-(-(blocks.agg(F.sum("n_bytes")).first()[0] or 1) // BUCKET_BYTES))
 
@@ -253,44 +276,40 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             sent = []
             for b, at in block.pieces(s.keys[chosen], n_buckets):
                 own = chosen[at]
-                lengths = s.lengths[own] + width - 1
-                places = np.repeat(s.starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                columns = s.keys[own], lengths.astype(np.uint16), block.ids[block.doc_of[own]], block.data[places]
-                sent.append((b, row["block"], *(c.tobytes() for c in columns)))
+                texts = block.data[_spread(s.starts[own], s.lengths[own] + width - 1)]
+                columns = s.keys[own].astype(np.uint32), s.lengths[own].astype(np.uint8), block.ids[block.doc_of[own]], texts
+                sent.append((b, row["block"], *map(_packed, columns)))
             if sent:
                 yield _binary_rows(sent, ["bucket", "block", "keys", "lengths", "owners", "data"])
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answer for every string of the stretches the smallest doc_id that has it, as runs."""
         for rows in _by_bucket(batches):
-            kinds = {"keys": np.uint64, "lengths": np.uint16, "owners": np.int64, "data": np.uint8}
-            keys, lengths, owners, data = (np.concatenate([np.frombuffer(row[name], kind) for row in rows]) for name, kind in kinds.items())
+            kinds = {"keys": np.uint32, "lengths": np.uint8, "owners": np.int64, "data": np.uint8}
+            keys, lengths, owners, data = (_unpacked(rows, name, kind) for name, kind in kinds.items())
             lengths = lengths.astype(np.int64)
-            order = np.argsort(keys, kind="stable")
-            ends = np.cumsum(lengths)
-            n_strings = lengths - width + 1
-            to = np.cumsum(n_strings) - n_strings
-            found = np.empty(n_strings.sum(), np.int64)
+            sizes = lengths + width - 1
+            starts = np.cumsum(sizes) - sizes
+            first, number = _distinct(keys, data, starts, lengths, owners, width)
             # Sort as many keys at once as fit; a single key with more is parted by the sorting itself.
-            last = np.flatnonzero(np.append(np.diff(keys[order]) != 0, True)) + 1
-            filled = np.cumsum(lengths[order] + 1)[last - 1]
-            start = before = 0
-            while start < len(order):
+            last = np.flatnonzero(np.append(np.diff(keys[first]) != 0, True)) + 1
+            filled = np.cumsum(sizes[first] + 1)[last - 1]
+            parts, start, before = [], 0, 0
+            while start < len(first):
                 i = max(np.searchsorted(filled, before + MAX_TEXT - 1), np.searchsorted(last, start, side="right") + 1) - 1
-                own = order[start : last[i]]
+                own = first[start : last[i]]
                 start, before = last[i], filled[i]
-                size = lengths[own]
-                text = data[np.repeat(ends[own] - np.cumsum(size), size) + np.arange(size.sum())]
-                n = n_strings[own]
-                found[np.repeat(to[own] - np.cumsum(n) + n, n) + np.arange(n.sum())] = smallest_owners(text, size, owners[own], width)
+                parts.append(smallest_owners(data[_spread(starts[own], sizes[own])], sizes[own], owners[own], width))
+            begins = np.cumsum(lengths[first]) - lengths[first]
+            found = np.concatenate(parts)[_spread(begins[number], lengths)]
             at = 0
             for row in rows:
-                n = int((np.frombuffer(row["lengths"], np.uint16).astype(np.int64) - width + 1).sum())
+                n = int(_unpacked([row], "lengths", np.uint8).sum(dtype=np.int64))
                 part = found[at : at + n]
                 at += n
                 begins = np.flatnonzero(np.concatenate(([True], np.diff(part) != 0)))
                 runs = np.stack((np.diff(np.append(begins, n)), part[begins]), axis=1)
-                yield _binary_rows([(row["bucket"], row["block"], runs.tobytes())], ["bucket", "block", "answer"])
+                yield _binary_rows([(row["bucket"], row["block"], runs.astype(np.int64).tobytes())], ["bucket", "block", "answer"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -302,9 +321,8 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             begins = np.cumsum(s.lengths[chosen]) - s.lengths[chosen]
             own = np.flatnonzero(number >= 0)
             n = s.lengths[own]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            earlier = first[np.repeat(begins[number[own]], n) + within] < np.repeat(block.ids[block.doc_of[own]], n)
-            starts = (np.repeat(s.starts[own], n) + within)[earlier]
+            earlier = first[_spread(begins[number[own]], n)] < np.repeat(block.ids[block.doc_of[own]], n)
+            starts = _spread(s.starts[own], n)[earlier]
             change = np.zeros(len(block.data) + 1, np.int32)
             change[starts] += 1
             change[starts + width] -= 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-MAX_TEXT = 1 << 21
+MAX_TEXT = 1 << 20
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
