@@ -126,6 +126,6 @@ EQUIVALENT_WORDS = {
     "labour": "labor", "licence": "license", "licenced": "licensed", "licences": "licenses", "maximise": "maximize",
     "modelled": "modeled", "modelling": "modeling", "offence": "offense", "optimise": "optimize",
     "organisation": "organization", "organise": "organize", "practise": "practice", "programme": "program",
-    "realise": "realize", "recognise": "recognize", "signalling": "signaling", "utilisation": "utilization",
+    "realise": "realize", "recognise": "recognize", "signalling": "signaling", "sublicence": "sublicense", "utilisation": "utilization",
     "whilst": "while", "wilful": "willful", "https": "http",
 }

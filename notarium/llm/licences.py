@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from notarium.llm.licence_texts import EQUIVALENT_WORDS, NOTICES, TEXTS
 
-COPYRIGHT_LINE = r"^\W*(copyright|copr|\(c\)|©)(?!\w).*|^\W*all rights reserved\W*$"
+# A line that names a holder; lines that only begin with the word, as wrapped licence text may, stay.
+COPYRIGHT_LINE = r"^\W*((copyright|copr)\W*(\(c\)|©|\d{4}|[<\[])|(\(c\)|©)\W*(copyright|\d{4}|<|\[)).*|^\W*all rights reserved\W*$"
 
 
 def canonical_words(line: Column) -> Column:
