@@ -1,13 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from notarium.session import build_session
@@ -40,34 +37,3 @@ def sf0001() -> str:
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="notarium-out-")
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def normalized(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def duck_rows(data_dir: str, sql: str) -> list:
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same(spark_df, data_dir: str, sql: str):
-    got = normalized(tuple(r) for r in spark_df.collect())
-    want = normalized(duck_rows(data_dir, sql))
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

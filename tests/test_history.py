@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same, normalized
+from result_comparison import assert_same, normalized
 
 from notarium.operators import history as hist
 from notarium.plans import history_jobs as hj

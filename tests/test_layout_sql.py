@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same
+from result_comparison import assert_same
 
 from notarium.plans import layout_jobs
 

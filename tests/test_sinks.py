@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import normalized
+from result_comparison import normalized
 
 from notarium.plans import sink_jobs, text_jobs
 from notarium.sources.sinks import append_table

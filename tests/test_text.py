@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same
+from result_comparison import assert_same
 
 from notarium.operators import text
 from notarium.plans import text_jobs
