@@ -22,7 +22,7 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 SPACE_MARK = "▁"
 WORDS = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
 UNIGRAM, BPE = 1, 2
-_CHARS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 19
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -75,7 +75,7 @@ class Encoder:
     and the texts put together from them; otherwise texts are encoded whole.
     """
 
-    def __init__(self, model: bytes, remembered: int = 200_000):
+    def __init__(self, model: bytes, remembered: int = 100_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
         self.only_marks = proto.add_dummy_prefix and not (proto.precompiled_charsmap or proto.remove_extra_whitespaces)
         self.normalizer = (built := rebuild(model)).normalizer
@@ -118,15 +118,15 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in units], [self.wrong.isdisjoint(own) for own in units]
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     """Encode every text: (doc_id, tokens, n_tokens, verified), a row per row of ``docs``.
 
     ``verified`` says whether the SentencePiece library gives the same ids. Null and empty texts have no
-    tokens.
+    tokens. Each task encodes with ``threads`` threads; every thread keeps memory of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
         encode = Encoder(model)
         for batch in batches:
             start = 0
