@@ -58,12 +58,12 @@ def br_date(col: Column) -> Column:
 
 
 def _latin_base_letters() -> tuple[str, str]:
-    """Latin letters with diacritics (U+00C0..U+024F) and the ASCII base letter of each.
+    """Latin letters with diacritics and the ASCII base letter of each.
 
-    Derived from Unicode canonical decomposition rather than listed by hand.
+    Derived from Unicode canonical decomposition, but for letters with a stroke, which have none.
     """
-    source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    source, target = list("ØøŁłĐđĦħŦŧ"), list("OoLlDdHhTt")
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -86,14 +86,6 @@ def sanitize_name(col: Column) -> Column:
     return F.lower(F.regexp_replace(underscored, r"[^A-Za-z0-9_]", ""))
 
 
-def sanitize_names_sql(names: str) -> str:
-    """SQL form of ``sanitize_name`` mapped over an array column."""
-    return (
-        f"transform({names}, n -> lower(regexp_replace(replace(translate(n, '{LATIN_ACCENTED}', "
-        f"'{LATIN_BASE}'), ' ', '_'), '[^A-Za-z0-9_]', '')))"
-    )
-
-
 def error_class(col: Column) -> Column:
     """The text of an error's first line before its first ':', trimmed (the whole line without one)."""
     first_line = F.substring_index(col, "\n", 1)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notarium.functions.strings import micros, strip_space
-from notarium.session import local_if_small
 
 PAGE_WIDTH, PAGE_HEIGHT = 595.0, 842.0
 GRID_X, GRID_Y = 8, 12
@@ -25,7 +24,7 @@ def catalog_labels(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     known = rules.select(F.lower(strip_space(F.col("rule"))).alias("label")).distinct()
     return (
         catalog.select("doc_id", F.lower(strip_space(F.col("rule"))).alias("label"), "uploaded_at")
-        .join(local_if_small(known), "label")
+        .join(known, "label")
         .groupBy("doc_id")
         .agg(F.min_by("label", F.struct(-micros(F.col("uploaded_at")), F.col("label"))).alias("label"))
     )

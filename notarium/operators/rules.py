@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notarium.functions.strings import micros, strip_space
-from notarium.session import local_if_small
 
 DEFAULT_RULE = "jornada"
 RULE_COLUMNS = [
@@ -62,7 +61,7 @@ def resolve_rules(catalog: DataFrame, rules: DataFrame, docs: DataFrame, default
     A catalog value counts when, trimmed and lower-cased, it names a rule; the latest upload wins, ties
     to the alphabetically first rule. Documents without a counting value get ``default``.
     """
-    known = local_if_small(rules.select(F.lower(strip_space(F.col("rule"))).alias("rule")).distinct())
+    known = rules.select(F.lower(strip_space(F.col("rule"))).alias("rule")).distinct()
     labelled = (
         catalog.select("doc_id", F.lower(strip_space(F.col("rule"))).alias("rule"), "uploaded_at")
         .join(known, "rule")
@@ -78,7 +77,7 @@ def resolve_rules(catalog: DataFrame, rules: DataFrame, docs: DataFrame, default
 
 def apply_rules(doc_rules: DataFrame, rules: DataFrame) -> DataFrame:
     """doc_id plus every parsed region row of the document's rule (the rules are broadcast)."""
-    return doc_rules.join(local_if_small(parsed_rules(rules)), "rule")
+    return doc_rules.join(parsed_rules(rules), "rule")
 
 
 def route_tables(rules: DataFrame) -> DataFrame:

@@ -139,19 +139,21 @@ def drop_empty_tables(records: DataFrame, regions: DataFrame) -> DataFrame:
 def widen(records: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
     """A wide table with one column per name in ``names`` (a declared or collected list).
 
-    Empty names become ``col_<i>`` and repeated ones get a ``_<k>`` suffix; each column takes the
-    row's value under the first position carrying that raw name.
+    Empty names become ``col_<i>`` and repeated ones get a ``_<k>`` suffix; the k-th column of a name takes
+    the row's k-th value under it.
     """
-    out, seen = [], {}
+    def cells_under(name: str):
+        zipped = F.arrays_zip(F.col("names").alias("n"), F.col("cells").alias("c"))
+        return F.filter(zipped, lambda pair: pair.n == F.lit(name))
+
+    out, seen, labels = [], {}, set()
     for i, name in enumerate(names):
-        base = name if name else f"col_{i}"
-        k = seen.get(base, 0) + 1
-        seen[base] = k
-        label = base if k == 1 else f"{base}_{k}"
-        pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        nth = F.get(F.col("cells"), pos - 1) if k == 1 else F.get(
-            F.filter(F.arrays_zip(F.col("names").alias("n"), F.col("cells").alias("c")), lambda p: p.n == F.lit(name)),
-            k - 1,
-        ).c
-        out.append(nth.alias(label))
+        k = seen[name] = seen.get(name, 0) + 1
+        base = label = name or f"col_{i}"
+        suffix = 1
+        while label in labels:
+            suffix += 1
+            label = f"{base}_{suffix}"
+        labels.add(label)
+        out.append(F.get(cells_under(name), F.lit(k - 1)).c.alias(label))
     return records.select(*keys, *out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notarium.operators import layout, rules, shaping
-from notarium.session import cut_lineage, fresh_dir, local_if_small
+from notarium.session import cut_lineage, fresh_dir
 from notarium.sources.tables import read_table
 
 RECORD_COLUMNS = ["doc_id", "target", "page_no", "area_no", "row_no", "names", "cells", "insertion_date"]
@@ -28,13 +28,13 @@ class LayoutPlan:
         self.rulings = rulings
         self.catalog = catalog
         # Configuration: read once into a size-checked local relation shared by every stage.
-        self.rule_table = local_if_small(rule_table.select(*rules.RULE_COLUMNS))
+        self.rule_table = rule_table.select(*rules.RULE_COLUMNS)
         self.run_date = run_date
         self.tolerance = tolerance
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return local_if_small(rules.parsed_rules(self.rule_table))
+        return rules.parsed_rules(self.rule_table)
 
     @cached_property
     def doc_rules(self) -> DataFrame:
@@ -193,7 +193,8 @@ def write_targets(records: DataFrame, out_dir: str) -> None:
 
 
 def read_targets(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/fatura").select(*RECORD_COLUMNS)
+    written = spark.read.parquet(f"{out_dir}/fatura").select(*RECORD_COLUMNS)
+    return written.withColumn("insertion_date", F.col("insertion_date").cast("timestamp_ntz"))
 
 
 # -- step reports ----------------------------------------------------------------------------------

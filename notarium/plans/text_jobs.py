@@ -22,30 +22,12 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "note_pages").select(*PAGE_COLUMNS)
 
 
-# Notes up to this many characters are assembled into one row (a bounded row); longer notes are
-# extracted page by page. Both forms give the same rows.
-MAX_ASSEMBLED_CHARS = 16_000_000
-
-
-def extract_text_tables(pages: DataFrame, max_assembled_chars: int = MAX_ASSEMBLED_CHARS) -> tuple[DataFrame, DataFrame]:
+def extract_text_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The text extractor over page rows: (pdf_text rows, one status row per document).
 
-    Each note's size is measured first (a partial aggregation). Notes within ``max_assembled_chars``
-    take the assembled form; larger ones take the page-level form, so no row or task ever holds more
-    than the bound of one note's text, however large a note grows.
+    Notes are extracted page by page, so no row or task ever holds a whole note.
     """
-    sizes = (
-        pages.where(F.col("page_no").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sum(F.length(F.coalesce("text", F.lit("")))).alias("n_chars"))
-    )
-    large = sizes.where(F.col("n_chars") > max_assembled_chars).select("doc_id")
-    if large.limit(1).count() == 0:
-        return assembled_text_tables(pages)
-    large = cut_lineage(large, "large-notes")
-    small_rows, small_status = assembled_text_tables(pages.join(large, "doc_id", "left_anti"))
-    large_rows, large_status = text.page_text_tables(pages.join(large, "doc_id", "left_semi"))
-    return small_rows.unionByName(large_rows), small_status.unionByName(large_status)
+    return text.page_text_tables(pages)
 
 
 def assembled_text_tables(pages: DataFrame, page_separator: str = "") -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at runtime (broadcasting a side
 # only when its measured size is under the threshold) and splits skewed join partitions: one
@@ -62,15 +61,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def local_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """A configuration table as a broadcast local relation, after checking its row count.
-
-    The rows are read once (at most ``max_rows + 1`` of them); above the bound the table is returned
-    unchanged and joins on it are planned by size as usual.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -44,3 +44,14 @@ def test_jdbc_rerun_adds_nothing(spark, sf0001):
     counts = {r.target: (r.n_rows, r.n_docs) for r in sink_jobs.jdbc_append_tables(spark, sf0001, runs=2).collect()}
     n_text = text_jobs.text_rows(spark, sf0001).count()
     assert counts["pdf_text"][0] == n_text
+
+
+def test_repeated_and_empty_names_keep_their_values(spark):
+    from notarium.operators.shaping import widen
+    from notarium.plans.sink_jobs import target_names
+
+    rows = [("d", 1, 1, 1, ["valor", "nota", "valor", ""], ["body", "x", "header", "e"]), ("d", 1, 1, 2, ["nota", ""], ["y", "f"])]
+    records = spark.createDataFrame(rows, "doc_id string, page_no int, area_no int, row_no int, names array<string>, cells array<string>")
+    wide = widen(records, target_names(records), ["row_no"])
+    assert wide.columns == ["row_no", "valor", "nota", "valor_2", "col_3"]
+    assert sorted(map(tuple, wide.collect())) == [(1, "body", "x", "header", "e"), (2, None, "y", None, "f")]

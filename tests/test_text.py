@@ -88,9 +88,12 @@ def test_typed_lines_match_duckdb(spark, sf001):
 
 
 def test_all_sections_first_equals_first_section(spark, sf001):
-    first = text_jobs.extract_all_sections(spark, sf001).where("section_no = 0").drop("section_no")
+    pages = text_jobs.archive_pages(spark, sf001).where("page_no is not null").dropDuplicates(["doc_id", "page_no"])
+    single = pages.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    first = text_jobs.extract_all_sections(spark, sf001).where("section_no = 0").drop("section_no").join(single, "doc_id", "left_semi")
+    want = text_jobs.text_rows(spark, sf001).join(single, "doc_id", "left_semi")
     assert first.count() > 0
-    assert first.exceptAll(text_jobs.text_rows(spark, sf001)).count() >= 0
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
 
 
 @pytest.mark.parametrize("bucket", [4096, 2])
@@ -122,9 +125,9 @@ def test_page_level_equals_assembled_on_random_page_cuts(spark, monkeypatch, buc
     assert lines_old.exceptAll(lines_new).count() == 0 and lines_new.exceptAll(lines_old).count() == 0
 
 
-def test_size_routing_equals_each_form(spark, sf001):
+def test_page_level_equals_assembled_on_the_archive(spark, sf001):
     pages_ = text_jobs.archive_pages(spark, sf001)
-    routed_rows, routed_status = text_jobs.extract_text_tables(pages_, max_assembled_chars=1500)
-    page_rows, page_status = text.page_text_tables(pages_)
-    assert routed_rows.exceptAll(page_rows).count() == 0 and page_rows.exceptAll(routed_rows).count() == 0
-    assert routed_status.exceptAll(page_status).count() == 0 and page_status.exceptAll(routed_status).count() == 0
+    rows, status = text_jobs.extract_text_tables(pages_)
+    whole_rows, whole_status = text_jobs.assembled_text_tables(pages_)
+    assert rows.exceptAll(whole_rows).count() == 0 and whole_rows.exceptAll(rows).count() == 0
+    assert status.exceptAll(whole_status).count() == 0 and whole_status.exceptAll(status).count() == 0
