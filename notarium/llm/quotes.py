@@ -71,17 +71,21 @@ def _tops(links: DataFrame) -> DataFrame:
     """(message_id, top, depth) of all replies, from (message_id, parent_id).
 
     Every round replaces a message's top by that one's top, which doubles the steps covered; the number
-    of rounds is the logarithm of the longest chain of replies.
+    of rounds is the logarithm of the longest chain of replies. Messages that have reached the start of
+    their conversation are set aside, so a round works only on those that are still on their way.
     """
-    current = cut_lineage(links.select("message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("depth")), "replies")
-    covered = None
-    while (state := current.agg(F.sum("depth")).first()[0]) != covered:
-        covered = state
-        further = current.toDF("at", "further", "more")
-        current = cut_lineage(current.join(further, current["top"] == further["at"], "left").select(
-            "message_id", F.coalesce("further", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+    rising = links.select("message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("depth"))
+    arrived = rising.limit(0)
+    while not rising.isEmpty():
+        steps = arrived.withColumn("last", F.lit(True)).unionByName(rising.withColumn("last", F.lit(False)))
+        further = steps.toDF("at", "further", "more", "last")
+        risen = cut_lineage(rising.join(further, rising["top"] == further["at"], "left").select(
+            "message_id", F.coalesce("further", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("arrived"),
         ), "replies")
-    return current
+        arrived = arrived.unionByName(risen.where("arrived").drop("arrived"))
+        rising = risen.where("not arrived").drop("arrived")
+    return arrived
 
 
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
