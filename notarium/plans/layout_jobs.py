@@ -264,8 +264,10 @@ def strip_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separators inferred for the fragments of regions without any."""
-    return plan(spark, data_dir).inferred
+    """Separators inferred for the fragments of regions without any, ruled regions included."""
+    p = plan(spark, data_dir)
+    given = p.attributes.where(F.col("separators").isNotNull()).select("rule", "region", "area_no")
+    return layout.infer_separators(layout.cluster_rows(p.cropped.join(given, ["rule", "region", "area_no"], "left_anti"), p.tolerance))
 
 
 def ruled_grid(spark: SparkSession, data_dir: str) -> DataFrame:

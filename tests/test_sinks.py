@@ -46,6 +46,14 @@ def test_jdbc_rerun_adds_nothing(spark, sf0001):
     assert counts["pdf_text"][0] == n_text
 
 
+def test_jdbc_rerun_completes_a_write_that_stopped_halfway(spark):
+    url, props = "jdbc:derby:memory:halfway;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([("a", 0, "x"), ("a", 1, "y"), ("b", 0, "z")], "doc_id string, row_no int, side string")
+    for part in (rows.where("row_no = 0 and doc_id = 'a'"), rows, rows):
+        sink_jobs.append_jdbc(part, url, "lines", props, ["doc_id", "row_no"])
+    assert sorted(map(tuple, spark.read.jdbc(url, "lines", properties=props).collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_repeated_and_empty_names_keep_their_values(spark):
     from notarium.operators.shaping import widen
     from notarium.plans.sink_jobs import target_names
