@@ -6,7 +6,7 @@ earlier message said itself, so their normalised hash joins them to it. All of i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notarium.llm.columns import bound
@@ -88,17 +88,30 @@ def _tops(links: DataFrame) -> DataFrame:
     return arrived
 
 
+def _identified(messages: DataFrame) -> DataFrame:
+    """The different rows of (message_id, thread, position, text), each with an id of its own.
+
+    The first row with an id keeps it. Others that repeat it, and rows without one, get an id made from
+    their content.
+    """
+    digest = F.sha2(F.to_json(F.struct("thread", "position", "text")), 256)
+    rows = messages.select(F.col("message_id").cast("string"), "thread", "position", "text", digest.alias("digest"))
+    same_id = Window.partitionBy(F.coalesce("message_id", "digest")).orderBy("digest")
+    placed = rows.select("*", F.lag("digest").over(same_id).alias("before")).where("before is null or before != digest")
+    own = F.when(F.col("before").isNull(), F.coalesce("message_id", "digest")).otherwise(F.concat_ws("#", "message_id", "digest"))
+    return placed.select(own.alias("message_id"), "thread", "position", "text")
+
+
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Conversations in reply order, without quotes, from (message_id, thread, position, text).
 
-    Returns (conversation_id, depth, position, message_id, parent_id, text), a row per message_id: sorted
-    by conversation, depth and position every message follows the one it replies to. A message that
-    quotes nothing known begins a conversation. Null texts count as empty, messages without a thread
-    form one together, and of rows that repeat a message_id the smallest counts.
+    Returns (conversation_id, depth, position, message_id, parent_id, text), a row per message: sorted by
+    conversation, depth and position every message follows the one it replies to. A message that quotes
+    nothing known begins a conversation. Null texts count as empty, and messages without a thread form one
+    together. Only rows that are wholly equal count as one message: others that repeat a message_id, or
+    have none, get an id made from their content.
     """
-    rows = messages.select("message_id", F.struct("thread", "position", "text").alias("row"))
-    single = rows.where("message_id is not null").groupBy("message_id").agg(F.min("row").alias("row")).select("message_id", "row.*")
-    parsed = cut_lineage(parse_quotes(single), "quotes")
+    parsed = cut_lineage(parse_quotes(_identified(messages)), "quotes")
     links = cut_lineage(link_quotes(parsed), "quote-links")
     placed = parsed.join(links.select("message_id", "parent_id"), "message_id", "left").join(_tops(links), "message_id", "left")
     return placed.select(

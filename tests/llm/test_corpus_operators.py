@@ -266,3 +266,13 @@ def test_quotes_link_replies(spark):
     }
     assert found["c"].text == "Fine, then." and found["b"].text == "Yes."
     assert quotes.rebuild_conversations(df.limit(0)).count() == 0
+
+
+def test_messages_that_share_an_id_or_have_none_stay(spark):
+    # Made-up messages: two that share an id, two without one, and a copy of each kind.
+    rows = [("a", 1, 1, "First."), ("a", 1, 2, "Second."), ("a", 1, 2, "Second."), (None, 1, 3, "> Second.\nThird."), (None, 1, 4, "> Third.\nLast."), (None, 1, 4, "> Third.\nLast.")]
+    found = quotes.rebuild_conversations(spark.createDataFrame(rows, "message_id string, thread int, position int, text string")).collect()
+    assert sorted(r.text for r in found) == ["First.", "Last.", "Second.", "Third."]
+    ids = {r.text: r.message_id for r in found}
+    assert len(set(ids.values())) == 4 and None not in ids.values() and "a" in (ids["First."], ids["Second."])
+    assert {r.text: r.parent_id for r in found} == {"First.": None, "Second.": None, "Third.": ids["Second."], "Last.": ids["Third."]}
