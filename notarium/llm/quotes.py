@@ -1,7 +1,8 @@
 """Link quotations in messages to the messages they quote, and rebuild the conversations.
 
 A line's quote level is the number of ``>`` marks before it. The lines of one level together are what an
-earlier message said itself, so their normalised hash joins them to it. All of it is DataFrame functions.
+earlier message said itself, so their normalised hash joins them to it. Where only a part was quoted, the
+hashes of single lines and sentences do. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,24 +27,42 @@ def _lines(text: Column) -> Column:
     return F.filter(split, lambda line: ~line["text"].rlike(ATTRIBUTION))
 
 
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
 def _passage_hash(lines: Column) -> Column:
     """Hash of a passage whatever its case, line breaks and white space; null if it has no text."""
-    plain = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
+    plain = _plain(F.array_join(lines, " "))
     return F.when(plain != "", F.sha2(plain, 256))
 
 
+def _piece_hashes(lines: Column, level: Column) -> Column:
+    """Hashes of the different lines of a level and of its sentences, which stay the same when lines are wrapped anew.
+
+    A sentence ends at its full stop, an empty line or a line of another level.
+    """
+    own = F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise(""))
+    sentences = F.split(F.array_join(own, "\n"), r"(?<=[.!?])\s+|\n\s*\n")
+    plain = F.array_remove(F.array_distinct(F.transform(F.concat(own, sentences), _plain)), "")
+    return F.transform(plain, lambda piece: F.xxhash64(piece))
+
+
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """(message_id, thread, position, own_text, own_hash, quotes) of every message.
+    """(message_id, thread, position, own_text, own_hash, own_pieces, quotes) of every message.
 
-    ``own_text`` is what is left without quotes; ``quotes`` has (level, hash) of each quoted level.
+    ``own_text`` is what is left without quotes; ``quotes`` has (level, hash, pieces) of each quoted level.
     """
     at = lambda lines, level: F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"])
     parsed = lambda lines: F.struct(
         F.regexp_replace(F.array_join(at(lines, F.lit(0)), "\n"), r"^\s+|\s+$", "").alias("own_text"),
         _passage_hash(at(lines, F.lit(0))).alias("own_hash"),
+        _piece_hashes(lines, F.lit(0)).alias("own_pieces"),
         F.transform(
             F.filter(F.array_distinct(F.transform(lines, lambda line: line["level"])), lambda level: level > 0),
-            lambda level: F.struct(level.alias("level"), _passage_hash(at(lines, level)).alias("hash")),
+            lambda level: F.struct(
+                level.alias("level"), _passage_hash(at(lines, level)).alias("hash"), _piece_hashes(lines, level).alias("pieces")
+            ),
         ).alias("quotes"),
     )
     return messages.select("message_id", "thread", "position", bound(_lines(F.col("text")), parsed).alias("p")).select(
@@ -54,17 +73,31 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 def link_quotes(parsed: DataFrame) -> DataFrame:
     """(message_id, parent_id, level): the message that each message replies to, where it quotes one.
 
-    A passage links to the first message of its thread that said the same, if that came before. The
-    least nested passage that links names the parent; a higher level means that nearer ones were edited.
+    A passage links to the first message of its thread that said the same, if that came before; failing
+    that, to the earlier message that has most of its lines and sentences, the first of several. The least
+    nested passage that links names the parent; a higher level means that nearer ones were edited.
     """
     said = parsed.where("own_hash is not null").groupBy(F.col("thread").alias("of"), F.col("own_hash").alias("hash")).agg(
         F.min(F.struct("position", "message_id")).alias("original")
     )
     quoted = parsed.select("message_id", "thread", "position", F.explode("quotes").alias("quote"))
-    found = quoted.join(said, quoted["thread"].eqNullSafe(said["of"]) & (quoted["quote.hash"] == said["hash"]))
     before = F.struct("position", "message_id") > F.col("original")
-    nearest = found.where(before).groupBy("message_id").agg(F.min(F.struct("quote.level", "original.message_id")).alias("nearest"))
-    return nearest.select("message_id", F.col("nearest.message_id").alias("parent_id"), F.col("nearest.level").alias("level"))
+    found = quoted.join(said, quoted["thread"].eqNullSafe(said["of"]) & (quoted["quote.hash"] == said["hash"])).where(before)
+    whole = cut_lineage(found.groupBy("message_id").agg(F.min(F.struct("quote.level", "original")).alias("nearest")), "whole-quotes")
+
+    nearer = quoted.join(whole, "message_id", "left").where("nearest is null or quote.level < nearest.level")
+    pieces = nearer.select("message_id", "thread", "position", "quote.level", F.explode("quote.pieces").alias("piece"))
+    sources = parsed.select(
+        F.col("thread").alias("of"), F.struct("position", "message_id").alias("original"), F.explode("own_pieces").alias("own_piece")
+    )
+    shared = pieces.join(sources, pieces["thread"].eqNullSafe(sources["of"]) & (pieces["piece"] == sources["own_piece"])).where(before)
+    counted = shared.groupBy("message_id", "level", "original").agg(F.count("*").alias("n"))
+    most = counted.groupBy("message_id").agg(F.min(F.struct("level", -F.col("n"), "original")).alias("nearest"))
+
+    # A part is only looked for nearer than the nearest whole passage, so it goes first.
+    links = whole.join(most.withColumnRenamed("nearest", "part"), "message_id", "full")
+    of = lambda name: F.coalesce(F.col(f"part.{name}"), F.col(f"nearest.{name}"))
+    return links.select("message_id", of("original.message_id").alias("parent_id"), of("level").alias("level"))
 
 
 def _tops(links: DataFrame) -> DataFrame:

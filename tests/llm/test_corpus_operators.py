@@ -276,3 +276,15 @@ def test_messages_that_share_an_id_or_have_none_stay(spark):
     ids = {r.text: r.message_id for r in found}
     assert len(set(ids.values())) == 4 and None not in ids.values() and "a" in (ids["First."], ids["Second."])
     assert {r.text: r.parent_id for r in found} == {"First.": None, "Second.": None, "Third.": ids["Second."], "Last.": ids["Third."]}
+
+
+def test_quotes_of_a_part_link_to_the_message_that_has_most_of_it(spark):
+    # Made-up messages: parts of earlier ones quoted, with a greeting that all share, and one wrapped anew.
+    rows = [
+        ("a", 1, 1, "Hello,\nShall we meet on Monday? The room is free.\n\nThanks"), ("b", 1, 2, "Hello,\nTuesday is better.\nBring the\nplans.\n\nThanks"),
+        ("c", 1, 3, "> Hello,\n> Tuesday is better.\nFine."), ("d", 1, 4, "> The room\n> is free.\nWhich one?"),
+        ("e", 1, 5, "> Bring the plans.\nWill do.\n> > Shall we meet on Monday? The room is free."), ("f", 1, 6, "> Something else.\nWhat?"),
+        ("g", 2, 7, "> Tuesday is better.\nOther thread."),
+    ]
+    found = quotes.rebuild_conversations(spark.createDataFrame(rows, "message_id string, thread int, position int, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "b", "d": "a", "e": "b", "f": None, "g": None}
