@@ -1,9 +1,12 @@
 """Known licence texts and notices, by SPDX identifier.
 
-``TEXTS`` are complete licences, ``NOTICES`` the short statements that put a work under a licence.
-Names and years are placeholders: copyright lines are left out before texts are compared.
+``TEXTS`` are complete licences, the long ones read from ``licence_files``; ``NOTICES`` are the short
+statements that put a work under a licence. Names and years are placeholders: copyright lines are left
+out before texts are compared.
 """
 
+from importlib.resources import files
+
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -95,8 +98,58 @@ appreciated but is not required.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
 software.
 3. This notice may not be removed or altered from any source distribution.""",
+} | {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files(__package__).joinpath("licence_files").iterdir()}
+
+# Copies often leave out the instructions that follow this line.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License", "GFDL": "Free Documentation License"}
+_GNU_VERSIONS = {"GPL": ("1.0", "2.0", "3.0"), "LGPL": ("2.1", "3.0"), "AGPL": ("3.0",), "GFDL": ("1.2", "1.3")}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+
+def _gnu_names(short: str, version: str) -> tuple[str, ...]:
+    numbers = {version, version.removesuffix(".0")}
+    long = [f"{gnu}{_GNU[short]}" for gnu in ("GNU ", "")]
+    return tuple(f"{name}{mark}{n}" for name in (short, f"GNU {short}", *long) for mark in (" ", " v", " version ") for n in numbers)
+
+
+# What each licence is called in notices.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License", "ISC"),
+    "0BSD": ("Zero-Clause BSD License", "0BSD License", "0BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "Zlib": ("zlib License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0 License"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero 1.0", "Creative Commons CC0 1.0 Universal License"),
+} | {
+    f"{short}-{version}-only": _gnu_names(short, version)
+    for short, versions in _GNU_VERSIONS.items() for version in versions
+} | {
+    f"{short}-{version}-or-later": tuple(
+        f"{name} {later}" for name in _gnu_names(short, version) for later in ("or later", "or any later version", "or (at your option) any later version")
+    )
+    for short, versions in _GNU_VERSIONS.items() for version in versions
+} | {
+    f"CC-{short}-{version}": tuple(
+        f"{name}{end}" for name in (f"CC {short} {version}", f"Creative Commons {long} {version}", f"Creative Commons {long} {version} {area}") for end in ("", " License")
+    )
+    for short, long in _CREATIVE_COMMONS.items() for version, area in (("3.0", "Unported"), ("4.0", "International"))
+}
+
+# How notices begin, in canonical words; what follows is the name of the licence.
+STATEMENT = (
+    r"^(?:(?:this|the) [a-z]+ (?:is|are) )?(?:licensed|released|distributed|published|provided|available|made available)"
+    r" under (?:the terms of )?(?:the |a |an )?"
+)
+
 NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License."),
     "Apache-2.0": (

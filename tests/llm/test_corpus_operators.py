@@ -288,3 +288,19 @@ def test_quotes_of_a_part_link_to_the_message_that_has_most_of_it(spark):
     ]
     found = quotes.rebuild_conversations(spark.createDataFrame(rows, "message_id string, thread int, position int, text string")).collect()
     assert {r.message_id: r.parent_id for r in found} == {"a": None, "b": None, "c": "b", "d": "a", "e": "b", "f": None, "g": None}
+
+
+def test_long_licences_and_other_wordings_are_known(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    rows = [(i, licence_texts.TEXTS[name].replace("\n", "\r\n")) for i, name in enumerate(names)]
+    notices = {
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later", "This program is distributed under the terms of the GNU GPL v3.": "GPL-3.0-only",
+        "The code is available under the Mozilla Public License, v. 2.0": "MPL-2.0", "This text is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This file is made available under the terms of the MIT licence.": "MIT", "Available under request": None,
+    }
+    rows += [(100 + i, "Some text.\n" + notice) for i, notice in enumerate(notices)]
+    rows += [(200, licence_texts.TEXTS["Apache-2.0"].split("APPENDIX:")[0])]
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in rows], DOCS)
+    found = collected(licences.find_licences(docs, licences.known_licences(spark)))
+    assert [found[i].license_id for i in range(len(names))] == names and found[200].license_id == "Apache-2.0"
+    assert [found[100 + i].notices for i in range(len(notices))] == [[name] if name else [] for name in notices.values()]
