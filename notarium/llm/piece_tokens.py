@@ -7,6 +7,7 @@ as a tokenizers pipeline, which tasks apply to batches of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -118,16 +120,34 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in units], [self.wrong.isdisjoint(own) for own in units]
 
 
+class Decoder:
+    """Puts texts together from the bytes that each id of a SentencePiece model stands for."""
+
+    def __init__(self, model: bytes):
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+        says = lambda piece: bytes([int(piece.piece[3:-1], 16)]) if piece.type == piece.BYTE else piece.piece.replace(SPACE_MARK, " ").encode()
+        self.pieces = pa.array([says(piece) for piece in proto.pieces], pa.binary())
+        self.prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
+
+    def __call__(self, tokens: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids, null for null; bytes that are no UTF-8 become replacement characters."""
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0))), pa.int32()), self.pieces.take(tokens.flatten()))
+        texts = pc.binary_join(ids, b"").to_pylist()
+        return [text.removeprefix(self.prefix).decode("utf-8", "replace") if valid else None for text, valid in zip(texts, tokens.is_valid().to_pylist(), strict=True)]
+
+
 def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
-    """Encode every text: (doc_id, tokens, n_tokens, verified), a row per row of ``docs``.
+    """Encode every text and decode it again, a row per row of ``docs``.
 
-    ``verified`` says whether the SentencePiece library gives the same ids. Null and empty texts have no
-    tokens. Each task encodes with ``threads`` threads; every thread keeps memory of its own.
+    Returns (doc_id, tokens, n_tokens, verified, decoded_sha256, restored). ``verified`` says whether the
+    SentencePiece library gives the same ids, ``decoded_sha256`` is the digest of the text that the ids stand
+    for, and ``restored`` says whether that is the text given. Null and empty texts have no tokens. Each task
+    encodes with ``threads`` threads; every thread keeps memory of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        encode = Encoder(model)
+        encode, decode = Encoder(model), Decoder(model)
         for batch in batches:
             start = 0
             while start < batch.num_rows:
@@ -139,26 +159,27 @@ def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
                 lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 flat = np.frombuffer(b"".join(ids), np.int32)
                 offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+                tokens = pa.ListArray.from_arrays(offsets, pa.array(flat))
+                decoded = decode(tokens)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), pa.ListArray.from_arrays(offsets, pa.array(flat)),
-                     pa.array(lengths), pa.array(verified)],
-                    ["doc_id", "tokens", "n_tokens", "verified"],
+                    [batch.column("doc_id").slice(start, len(texts)), tokens, pa.array(lengths), pa.array(verified),
+                     pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoded]),
+                     pa.array([text == given for text, given in zip(decoded, texts, strict=True)])],
+                    ["doc_id", "tokens", "n_tokens", "verified", "decoded_sha256", "restored"],
                 )
                 start += len(texts)
 
-    schema = "doc_id long, tokens array<int>, n_tokens long, verified boolean"
+    schema = "doc_id long, tokens array<int>, n_tokens long, verified boolean, decoded_sha256 string, restored boolean"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, text) from (doc_id, tokens): the texts that the ids stand for, null tokens as null."""
-    pipeline = rebuild(model).to_str()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fast = Tokenizer.from_str(pipeline)
+        decode = Decoder(model)
         for batch in batches:
-            texts = [None if t is None else fast.decode(t, skip_special_tokens=False).removeprefix(" ") for t in (x.as_py() for x in batch.column("tokens"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(decode(batch.column("tokens")), pa.string())], ["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "tokens").mapInArrow(run, "doc_id long, text string")
 
@@ -170,5 +191,5 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def document_tokens(spark, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and whether they give its text back."""
     return encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), read_model())

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +201,9 @@ def test_pieces_equal_the_library_and_decode(docs, nothing, spark):
     assert all(found[i].tokens == plain.encode(given[i] or "") and found[i].verified for i in given)
     back = {r.doc_id: r.text for r in piece_tokens.decode_tokens(encoded, model).collect()}
     assert all(back[i] == (given[i] or "").replace("▁", " ") for i in given)
+    assert all(found[i].decoded_sha256 == hashlib.sha256(back[i].encode()).hexdigest() for i in given)
+    assert {i for i in given if not found[i].restored} == {i for i in given if "▁" in (given[i] or "")} != set()
+    assert all(piece_tokens.Decoder(model)(pa.array([[], None], pa.list_(pa.int32())))[i] == text for i, text in enumerate(["", None]))
     assert piece_tokens.encode_texts(nothing, model).count() == 0
 
 
