@@ -5,7 +5,9 @@ with a smaller id is removed. Sorting the suffixes of a whole corpus at once wou
 times, so the work is dealt out first. The smallest hash of the short strings inside a window of ``width``
 bytes is its key: equal windows have equal keys. Windows whose key occurs in one document only cannot
 repeat elsewhere and are left out; the others, in stretches that share a key, go to the task of that key,
-which sorts their suffixes by a difference cover and compares neighbours (``suffixes``).
+which sorts their suffixes by a difference cover and compares neighbours (``suffixes``). A short phrase
+that very many documents have amid different text would give its key to all of them: the windows of such
+crowded keys are dealt out one by one instead, by a hash of the whole window.
 
 Documents are packed into blocks, and keys into buckets, so that the shuffles move arrays instead of
 rows. Results come back to the blocks, which need no other document from then on.
@@ -30,9 +32,14 @@ from notarium.session import cut_lineage
 KEY_BYTES = 20
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
+CROWDED_KEY = 1 << 16  # stretches of one key, from which on its windows are dealt out one by one
 _WINDOWS_AT_ONCE = 1 << 19
 
 
+# What a block is told about a key: several documents have it, and so many that its windows part.
+SHARED, CROWDED = 1, 2
+
+
 @dataclass
 class Stretches:
     """Runs of windows with one key, in the order of their places in a block."""
@@ -140,16 +147,32 @@ class _Block:
         edges = np.searchsorted(_bucket(values, n_buckets), np.arange(n_buckets + 1))
         yield from ((b, slice(edges[b], edges[b + 1])) for b in np.flatnonzero(np.diff(edges)).tolist())
 
-    def shared_stretches(self, shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Stretches whose keys are shared, without repetitions, and which of these each stretch is.
+    def keep_shared(self, answers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the stretches whose keys are shared, those of crowded keys as single windows.
 
-        Returns (stretches, number of each stretch or -1); see ``_distinct``.
+        ``answers`` has ``SHARED``, ``CROWDED`` or 0 for each key. Returns the stretches without repetitions,
+        and which of these each stretch is; see ``_distinct``.
         """
-        s, found = self.stretches, np.full(len(self.key_of), -1, np.int64)
-        chosen = np.flatnonzero(shared[self.key_of])
-        first, number = _distinct(s.keys[chosen], self.data, s.starts[chosen], s.lengths[chosen], self.ids[self.doc_of[chosen]], width)
-        found[chosen] = number
-        return chosen[first], found
+        s, answer = self.stretches, answers[self.key_of]
+        whole, parted = np.flatnonzero(answer == SHARED), np.flatnonzero(answer == CROWDED)
+        lengths = s.lengths[parted]
+        windows = _spread(s.starts[parted], lengths)
+        self.stretches = s = Stretches(
+            np.concatenate((s.keys[whole], _window_keys(self.data, windows, width))), np.concatenate((s.starts[whole], windows)),
+            np.concatenate((s.lengths[whole], np.ones(len(windows), np.int64))),
+        )
+        self.doc_of = np.concatenate((self.doc_of[whole], np.repeat(self.doc_of[parted], lengths)))
+        return _distinct(s.keys, self.data, s.starts, s.lengths, self.ids[self.doc_of], width)
+
+
+def _window_keys(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each whole window."""
+    keys = np.zeros(len(starts), np.uint64)
+    for i in range(width):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + data[starts + i]
+    keys ^= keys >> np.uint64(32)
+    keys *= np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ (keys >> np.uint64(32))
 
 
 def _distinct(
@@ -235,9 +258,10 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
         raise ValueError(f"passages need more than {KEY_BYTES} and fewer than 256 bytes")
     blocks = cut_lineage(_blocks(docs), "text-blocks")
     n_buckets = int(-(-(blocks.agg(F.sum("n_bytes")).first()[0] or 1) // BUCKET_BYTES))
+    most = CROWDED_KEY
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct keys of each block, with a mark on those that several of its documents have."""
+        """The distinct keys of each block, how many stretches have each, and a mark on those of several documents."""
         for row in _rows(batches):
             block = _Block(row, width)
             if not len(block.keys):
@@ -246,14 +270,17 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             ids = block.ids[block.doc_of]
             np.minimum.at(lowest, block.key_of, ids)
             np.maximum.at(highest, block.key_of, ids)
-            prints, several = block.keys.astype(np.uint32), lowest != highest
+            prints, several, counts = block.keys.astype(np.uint32), lowest != highest, np.bincount(block.key_of).astype(np.uint32)
             yield _binary_rows(
-                [(b, row["block"], prints[at].tobytes(), np.packbits(several[at]).tobytes()) for b, at in block.pieces(block.keys, n_buckets)],
-                ["bucket", "block", "prints", "several"],
+                [
+                    (b, row["block"], prints[at].tobytes(), np.packbits(several[at]).tobytes(), _packed(counts[at]))
+                    for b, at in block.pieces(block.keys, n_buckets)
+                ],
+                ["bucket", "block", "prints", "several", "counts"],
             )
 
     def find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answer every block which of its keys occur in more than one document."""
+        """Answer every block which of its keys occur in more than one document, and which are crowded."""
         for rows in _by_bucket(batches):
             prints = [np.frombuffer(row["prints"], np.uint32) for row in rows]
             marks = [np.unpackbits(np.frombuffer(row["several"], np.uint8), count=len(p)) > 0 for row, p in zip(rows, prints, strict=True)]
@@ -263,15 +290,19 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             shared = np.concatenate(marks)
             shared[order[1:][same]] = True
             shared[order[:-1][same]] = True
-            for row, part in zip(rows, np.split(shared, np.cumsum([len(p) for p in prints])[:-1]), strict=True):
+            key = np.cumsum(np.append(False, ~same))
+            total = np.bincount(key, weights=_unpacked(rows, "counts", np.uint32)[order])
+            crowded = np.empty(len(every), bool)
+            crowded[order] = total[key] >= most
+            answers = np.where(shared, np.where(crowded, CROWDED, SHARED), 0).astype(np.uint8)
+            for row, part in zip(rows, np.split(answers, np.cumsum([len(p) for p in prints])[:-1]), strict=True):
                 yield _binary_rows([(row["bucket"], row["block"], part.tobytes())], ["bucket", "block", "answer"])
 
     def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The texts of stretches with shared keys, and the smallest doc_id of the block that has each."""
         for row in _rows(batches):
             block = _Block(row, width)
-            shared = np.frombuffer(row["shared"], bool)
-            chosen, _ = block.shared_stretches(shared, width)
+            chosen, _ = block.keep_shared(np.frombuffer(row["shared"], np.uint8), width)
             s = block.stretches
             sent = []
             for b, at in block.pieces(s.keys[chosen], n_buckets):
@@ -314,21 +345,19 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = _Block(row, width)
+            chosen, number = block.keep_shared(np.frombuffer(row["shared"], np.uint8), width)
             s = block.stretches
-            chosen, number = block.shared_stretches(np.frombuffer(row["shared"], bool), width)
             runs = np.frombuffer(row["owners"], np.int64).reshape(-1, 2)
             first = np.repeat(runs[:, 1], runs[:, 0])
             begins = np.cumsum(s.lengths[chosen]) - s.lengths[chosen]
-            own = np.flatnonzero(number >= 0)
-            n = s.lengths[own]
-            earlier = first[_spread(begins[number[own]], n)] < np.repeat(block.ids[block.doc_of[own]], n)
-            starts = _spread(s.starts[own], n)[earlier]
+            earlier = first[_spread(begins[number], s.lengths)] < np.repeat(block.ids[block.doc_of], s.lengths)
+            starts = _spread(s.starts, s.lengths)[earlier]
             change = np.zeros(len(block.data) + 1, np.int32)
             change[starts] += 1
             change[starts + width] -= 1
             yield _kept(block, np.cumsum(change[:-1]) > 0, with_text)
 
-    keys = _to_buckets(blocks.mapInArrow(list_keys, "bucket long, block long, prints binary, several binary"))
+    keys = _to_buckets(blocks.mapInArrow(list_keys, "bucket long, block long, prints binary, several binary, counts binary"))
     shared = cut_lineage(keys.mapInArrow(find_shared, "bucket long, block long, answer binary"), "shared-keys")
     marked = _answered(blocks, shared, "shared")
     stretches = _to_buckets(marked.mapInArrow(

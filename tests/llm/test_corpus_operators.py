@@ -72,7 +72,9 @@ def test_smallest_owner_of_every_string(monkeypatch, most):
     assert found.tolist() == [first[string] for string, _ in strings]
 
 
-def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch):
+@pytest.mark.parametrize("crowded", [1 << 16, 3])
+def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED_KEY", crowded)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 9000)
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
@@ -95,6 +97,22 @@ def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch):
     assert suffix_dedup.repeated_passages(nothing).count() == 0
 
 
+def test_a_phrase_that_all_documents_have_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_KEY", 100)
+    rng = random.Random(8)
+    # Made-up texts: the same 36 bytes amid different words.
+    rows = [(i, prose(rng, 12) + " a phrase that stands in every text " + prose(rng, 12), None, None) for i in range(400)]
+    block = suffix_dedup._blocks(spark.createDataFrame(rows, DOCS).coalesce(1)).first().asDict()
+    whole, parted = suffix_dedup._Block(block, 50), suffix_dedup._Block(block, 50)
+    counts = np.bincount(whole.key_of)
+    assert counts.max() > 100
+    parted.keep_shared(np.where(counts >= 100, suffix_dedup.CROWDED, 0), 50)
+    assert len(parted.stretches.keys) > 100 and np.unique(parted.stretches.keys, return_counts=True)[1].max() < 10
+    found = suffix_dedup.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 400 and sum(r.n_removed > 0 for r in found) < 10
+
+
 def brute_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
