@@ -34,13 +34,16 @@ def write_archive(pages: DataFrame, path: str, min_shared_bytes: int = 1000) ->
 
     Of pages with equal payloads of at least ``min_shared_bytes`` the one with the largest page_id is
     stored, as a response; the others become revisit records that refer to it. A null html is an empty
-    payload, and a null url gives a record without one.
+    payload, and a null url gives a record without one. A page without a page_id gets a record id made from
+    its url and payload.
     """
     payload = F.coalesce("html", F.lit(""))
     size, digest = F.octet_length(payload), F.sha1(payload.cast("binary"))
     digests = cut_lineage(pages.select("page_id", digest.alias("digest"), size.alias("size")).where(f"size >= {min_shared_bytes}"), "payload-digests")
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(stored, "digest").where("page_id <> stored_id").select("page_id", "stored_id").distinct()
+    revisits = digests.join(stored, "digest").where("stored_id is not null and not page_id <=> stored_id").select(
+        F.col("page_id").alias("of"), F.col("digest").alias("same"), "stored_id"
+    ).distinct()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record_id = lambda page: F.concat(F.lit("<urn:page:"), page, F.lit(">"))
     again = F.col("stored_id").isNotNull()
@@ -49,10 +52,10 @@ def write_archive(pages: DataFrame, path: str, min_shared_bytes: int = 1000) ->
     headers = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", record_id(F.col("page_id"))),
+        line("WARC-Record-ID", record_id(F.coalesce(F.col("page_id").cast("string"), F.sha1(F.to_json(F.struct("url", "digest")))))),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")), F.lit("")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(again, F.concat(
             line("WARC-Refers-To", record_id(F.col("stored_id"))),
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"),
@@ -61,7 +64,10 @@ def write_archive(pages: DataFrame, path: str, min_shared_bytes: int = 1000) ->
         line("Content-Length", F.octet_length(body)),
         F.lit("\r\n"),
     )
-    records = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(F.concat(headers, body))
+    digested = pages.select("page_id", "url", "html", digest.alias("digest"))
+    # A page_id can occur with several payloads, of which only the shared one may be left out.
+    same = digested["page_id"].eqNullSafe(revisits["of"]) & (digested["digest"] == revisits["same"])
+    records = digested.join(revisits, same, "left").select(F.concat(headers, body))
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
@@ -198,7 +204,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = fresh_dir(spark, "warc")
     write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     responses = read_archive(spark, path).where("record_type = 'response'")
     revisits = read_archive(spark, path, payload=False).where("record_type = 'revisit'")
     listed = responses.withColumn("digest", F.sha1("payload")).drop("payload").union(

@@ -273,6 +273,20 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(spark, path).count() == 0
 
 
+def test_archive_keeps_pages_with_repeated_or_missing_ids(spark, tmp_path):
+    # Made-up pages: an id with a shared and a payload of its own, and pages without an id.
+    shared, own, other = "<p>é</p>" * 200, "<b>own</b>" * 200, "<i>other</i>" * 200
+    rows = [(1, "a", shared), (1, "b", own), (2, "c", shared), (None, "d", "short"), (None, "e", shared), (None, "f", other), (None, "g", other)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archive(pages, path := str(tmp_path / "archive"))
+    found = {r.target_uri: r for r in warc.read_archive(spark, path).collect()}
+    assert {url: r.refers_to for url, r in found.items()} == {url: "<urn:page:2>" if url in "ae" else None for _, url, _ in rows}
+    assert all(bytes(found[url].payload).decode() == ("" if url in "ae" else html) for _, url, html in rows)
+    assert len({r.record_id for url, r in found.items() if url in "defg"}) == 4
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    assert {(r.page_id, r.target_uri) for r in warc.archive_pages(spark, str(tmp_path)).collect()} == {row[:2] for row in rows}
+
+
 def test_quotes_link_replies(spark):
     # Made-up messages: a chain of replies, one that edits its quote, one that quotes an unknown text.
     rows = [
