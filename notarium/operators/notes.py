@@ -40,13 +40,13 @@ def typed_note_lines(text_rows: DataFrame) -> DataFrame:
 def _totals(grouped) -> DataFrame:
     return grouped.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(18,2)").alias("value"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("value").cast("decimal(18,2)").alias("value"),
     )
 
 
 def trade_side_totals(lines: DataFrame) -> DataFrame:
-    """side, n_lines, quantity, value over all typed lines with a side."""
+    """side, n_lines, quantity, value over all typed lines with a side; a sum without any value is null."""
     return _totals(lines.where(F.col("side").isNotNull()).groupBy("side"))
 
 
@@ -58,7 +58,7 @@ def with_trade_date(lines: DataFrame) -> DataFrame:
 def daily_security_totals(lines: DataFrame) -> DataFrame:
     """trade_date, security, side, n_lines, quantity, value."""
     dated = with_trade_date(lines).where(F.col("side").isNotNull() & F.col("security").isNotNull())
-    return _totals(dated.groupBy("trade_date", "security", "side"))
+    return _totals(dated.groupBy("trade_date", "security", "side")).fillna(0, ["quantity", "value"])
 
 
 def net_position_by_security(lines: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def parsed_rules(rules: DataFrame) -> DataFrame:
         .dropDuplicates(["rule", "region", "area_no"])
         .select(
             F.lower(strip_space(F.col("rule"))).alias("rule"),
-            # The display name belongs to the rule: a row that leaves it null takes the rule's own.
-            F.max("name").over(Window.partitionBy("rule")).alias("name"),
+            # The display name belongs to the rule: rows that leave it null or differ take the first one.
+            F.min("name").over(Window.partitionBy("rule")).alias("name"),
             "region",
             "area_no",
             bound(0).alias("left"),
@@ -75,6 +75,13 @@ def resolve_rules(catalog: DataFrame, rules: DataFrame, docs: DataFrame, default
     )
 
 
+def rule_passwords(rules: DataFrame) -> DataFrame:
+    """rule, password: the first non-empty password of the rule's rows, or the rule's own name without one."""
+    rule = F.lower(strip_space(F.col("rule")))
+    given = F.min(F.when(F.col("password") != "", F.col("password")))
+    return rules.groupBy(rule.alias("rule")).agg(given.alias("given")).select("rule", F.coalesce("given", "rule").alias("password"))
+
+
 def apply_rules(doc_rules: DataFrame, rules: DataFrame) -> DataFrame:
     """doc_id plus every parsed region row of the document's rule (the rules are broadcast)."""
     return doc_rules.join(parsed_rules(rules), "rule")

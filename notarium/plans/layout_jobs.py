@@ -491,7 +491,7 @@ ROUTE_TABLES_SQL = f"""
 SELECT DISTINCT lower({_TRIM.format('rule')}) AS rule, region,
        CASE WHEN region = 'main' THEN lower('fatura_' || coalesce(rule_name, 'default_main'))
             ELSE lower('fatura_' || coalesce(rule_name, 'default_small') || '_small') END AS target
-FROM (SELECT *, max(name) OVER (PARTITION BY rule) AS rule_name FROM layout_rules) t
+FROM (SELECT *, min(name) OVER (PARTITION BY rule) AS rule_name FROM layout_rules) t
 WHERE region IN ('main', 'small')
 """
 

@@ -188,8 +188,7 @@ WHERE names = ['C/V', 'Mercadoria', 'Vencimento', 'Quantidade', 'Preço/Ajuste',
 """
 
 TRADE_SIDE_TOTALS_SQL = f"""
-SELECT side, count(*) AS n_lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
-       CAST(coalesce(sum(value), 0) AS DECIMAL(18,2)) AS value
+SELECT side, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(value) AS DECIMAL(18,2)) AS value
 FROM ({TYPED_NOTE_LINES_SQL}) t WHERE side IS NOT NULL GROUP BY side
 """
 
