@@ -77,7 +77,7 @@ def infer_separators(rows: DataFrame) -> DataFrame:
     by_x = Window.partitionBy(*FRAGMENT).orderBy("x0", "x1")
     reach = F.max("x1").over(by_x.rowsBetween(Window.unboundedPreceding, -1))
     islands = (
-        spans.withColumn("opens", F.when(reach.isNull() | (F.col("x0") > reach), 1).otherwise(0))
+        spans.withColumn("opens", F.when(reach.isNull() | (F.col("x0") > reach + EPSILON), 1).otherwise(0))
         .withColumn("island", F.sum("opens").over(by_x.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy(*FRAGMENT, "island")
         .agg(F.min("x0").alias("lo"), F.max("x1").alias("hi"))
@@ -149,6 +149,14 @@ def ruled_boundaries(rulings: DataFrame, regions: DataFrame) -> DataFrame:
         .alias("axis"),
         F.when(vertical, F.col("x0")).otherwise(F.col("y0")).alias("pos"),
     ).where(F.col("axis").isNotNull())
+    return line_positions(placed)
+
+
+def line_positions(placed: DataFrame) -> DataFrame:
+    """Line positions (xs, ascending; ys, descending) per fragment from (*fragment, rule, axis, pos).
+
+    Fragments with fewer than two lines on an axis are left out.
+    """
     rules = placed.select(*FRAGMENT, "rule").distinct()
     return (
         _axis_lines(placed, "xs")
@@ -193,17 +201,16 @@ def ruled_grid(cropped: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 # -- table detection ------------------------------------------------------------------------------
 
-def detect_regions(rows: DataFrame, gap: float = 7.2, min_cells: int = 2, min_rows: int = 2) -> DataFrame:
-    """Candidate table areas per page: runs of consecutive text rows with several gap-separated cells.
+def tabular_runs(rows: DataFrame, gap: float = 7.2, min_cells: int = 2, min_rows: int = 2) -> DataFrame:
+    """Runs of consecutive text rows with several cells: doc_id, page_no, run, their edges and their rows.
 
     ``rows`` are clustered words of whole pages (cluster_rows over region 'page'). A row's cells are
     the runs of words separated by more than ``gap`` points; rows with at least ``min_cells`` cells that
-    follow each other form one area, kept when it has ``min_rows`` rows. Output: doc_id, page_no,
-    area_no, left, top, right, bottom, n_rows.
+    follow each other form one run, kept when it has ``min_rows`` rows.
     """
     by_x = Window.partitionBy(*FRAGMENT, "row_no").orderBy("x0", "word_no")
     cells = (
-        rows.withColumn("new_cell", F.when(F.col("x0") - F.lag("x1").over(by_x) > gap, 1).otherwise(0))
+        rows.withColumn("new_cell", F.when(F.col("x0") - F.lag("x1").over(by_x) > gap + EPSILON, 1).otherwise(0))
         .groupBy(*FRAGMENT, "row_no")
         .agg(
             (F.sum("new_cell") + 1).alias("n_cells"),
@@ -212,20 +219,26 @@ def detect_regions(rows: DataFrame, gap: float = 7.2, min_cells: int = 2, min_ro
         )
     )
     by_row = Window.partitionBy(*FRAGMENT).orderBy("row_no")
-    tabular = F.col("n_cells") >= min_cells
-    runs = (
-        cells.withColumn("tabular", tabular)
+    return (
+        cells.withColumn("tabular", F.col("n_cells") >= min_cells)
         .withColumn("starts", F.when(F.col("tabular") & ~F.coalesce(F.lag("tabular").over(by_row), F.lit(False)), 1).otherwise(0))
         .withColumn("run", F.sum("starts").over(by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where(F.col("tabular"))
         .groupBy("doc_id", "page_no", "run")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.lit(1)).alias("n_rows"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"),
             F.min("left").alias("left"), F.max("top").alias("top"),
             F.max("right").alias("right"), F.min("bottom").alias("bottom"),
         )
         .where(F.col("n_rows") >= min_rows)
     )
-    return runs.select(
+
+
+def detect_regions(rows: DataFrame, gap: float = 7.2, min_cells: int = 2, min_rows: int = 2) -> DataFrame:
+    """Candidate table areas per page, one per run of tabular rows.
+
+    Output: doc_id, page_no, area_no, left, top, right, bottom, n_rows.
+    """
+    return tabular_runs(rows, gap, min_cells, min_rows).select(
         "doc_id", "page_no", (F.col("run") - 1).cast("int").alias("area_no"), "left", "top", "right", "bottom", "n_rows"
     )

@@ -164,3 +164,10 @@ def test_layout_job_runs_on_odd_tables(spark, out_dir):
     again = layout_jobs.load_archive_layout(spark, odd, dt.date(2026, 7, 1), out_dir)
     assert again.count() == n_first > 0
     assert targets >= {"fatura_jornada", "fatura_jornada_small"}
+
+
+def test_a_rule_with_several_names_takes_the_first(spark):
+    rows = [("r", name, region, 0, None, None, "stream", "all", None, None, None, None, None, None)
+            for name, region in ((None, "main"), ("Zeta", "header"), ("Alfa", "small"))]
+    found = rules.route_tables(spark.createDataFrame(rows, RULES)).collect()
+    assert {(r.region, r.target) for r in found} == {("main", "fatura_alfa"), ("small", "fatura_alfa_small")}

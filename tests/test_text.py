@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from result_comparison import assert_same
 
-from notarium.operators import text
+from notarium.operators import notes, text
 from notarium.plans import text_jobs
 
 PAGE_SCHEMA = "doc_id string, page_no int, page_count int, text string, error string, decoded_at timestamp_ntz"
@@ -131,3 +131,11 @@ def test_page_level_equals_assembled_on_the_archive(spark, sf001):
     whole_rows, whole_status = text_jobs.assembled_text_tables(pages_)
     assert rows.exceptAll(whole_rows).count() == 0 and whole_rows.exceptAll(rows).count() == 0
     assert status.exceptAll(whole_status).count() == 0 and whole_status.exceptAll(status).count() == 0
+
+
+def test_side_totals_leave_sums_without_values_null(spark):
+    lines = spark.createDataFrame(
+        [("C", 5, 1.5), ("C", None, 2.0), ("V", None, None), ("Nota", None, 7.0), (None, 1, 1.0)], "side string, quantity long, value double"
+    )
+    found = {r.side: (r.n_lines, r.quantity, None if r.value is None else float(r.value)) for r in notes.trade_side_totals(lines).collect()}
+    assert found == {"C": (2, 5, 3.5), "V": (1, None, None), "Nota": (1, None, 7.0)}
