@@ -67,19 +67,24 @@ def measured(docs: DataFrame) -> DataFrame:
 def host_verdicts(judged: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """(host, n_docs, n_failed, failure_rate, host_kept) from a table of (host, base_failed).
 
-    ``failure_rate`` is the posterior mean under a beta prior whose mean and spread are those of the
-    hosts' own rates, each host weighing as much as it has documents. Hosts above ``max_rate`` are
-    rejected. Documents without a host form a host of their own.
+    ``failure_rate`` is the posterior mean under a beta prior whose mean is the rate of all documents and whose
+    spread is that of the hosts' true rates: what their observed rates vary beyond the chance in drawing so few
+    documents. Hosts above ``max_rate`` are rejected. Documents without a host form a host of their own.
     """
     hosts = judged.groupBy("host").agg(
         F.count("*").alias("n_docs"), F.count(F.when(F.col("base_failed"), 1)).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    docs, failed, squares = hosts.agg(F.sum("n_docs"), F.sum("n_failed"), F.sum(rate * rate * F.col("n_docs"))).first()
+    n = F.col("n_docs")
+    n_hosts, docs, failed, squares, sizes = hosts.agg(F.count("*"), F.sum(n), F.sum("n_failed"), F.sum(rate * rate * n), F.sum(n * n)).first()
+    docs = docs or 0
     mean = failed / docs if docs else 0.0
-    spread = squares / docs - mean * mean if docs else 0.0
+    chance = mean * (1 - mean)
+    # Weighed by documents, observed rates differ by chance once per host but one; the rest is the true spread.
+    weight = docs - sizes / docs - (n_hosts - 1) if docs else 0
+    spread = (squares - docs * mean * mean - (n_hosts - 1) * chance) / weight if weight > 0 else 0.0
     # Prior documents: few where hosts differ much, many where they are alike.
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread > 1e-12 else 1e6
+    strength = min(max(chance / spread - 1, 1.0), 1e6) if spread > chance * 1e-6 else 1e6
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_kept", F.col("failure_rate") <= max_rate)
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 NGRAMS = (3, 4)
 BUCKET_BITS = 17
@@ -149,8 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Qua
     return train([found[i] for i in order], rows["label"].to_numpy()[order])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score) of every row of ``docs``: the probability that its text is of good quality.
+def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``docs`` with a ``column`` for the probability that the text is of good quality.
 
     Only the text counts. Null and empty texts have no features and get the score of the bias alone.
     """
@@ -164,9 +165,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                     total += np.bincount(of, model.contrast[buckets], len(texts))
                     count += np.bincount(of, minlength=len(texts))
             score = 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + model.bias, -50, 50)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, column])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score) of every row of ``docs``."""
+    return with_quality(docs.select(F.col("doc_id").cast("long"), "text"), model).select("doc_id", "score")
 
 
 def held_out() -> Column:

@@ -31,9 +31,11 @@ from notarium.session import cut_lineage
 
 KEY_BYTES = 20
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 16 << 20  # of the corpus, for each bucket of keys
+SENT_BYTES = 32 << 20  # of the stretches sent, at most about, for each bucket that sorts suffixes
 CROWDED_KEY = 1 << 16  # stretches of one key, from which on its windows are dealt out one by one
 _WINDOWS_AT_ONCE = 1 << 19
+_STRETCHES_AT_ONCE = 1 << 15
 
 
 # What a block is told about a key: several documents have it, and so many that its windows part.
@@ -49,33 +51,34 @@ class Stretches:
     lengths: np.ndarray  # in windows
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Pack documents into rows (block, ids, sizes, data) of about ``BLOCK_BYTES`` each."""
+def _blocks(docs: DataFrame, row_number: str) -> DataFrame:
+    """Pack documents into rows (block, ids, rows, sizes, data) of about ``BLOCK_BYTES`` each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, ids, texts, size = 0, [], [], 0
+        made, ids, numbers, texts, size = 0, [], [], [], 0
 
         def block() -> pa.RecordBatch:
             number = (TaskContext.get().partitionId() << 32) + made
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            columns = [np.array(ids, np.int64).tobytes(), sizes.tobytes(), zstandard.compress(b"".join(texts), 1)]
+            columns = [np.array(ids, np.int64).tobytes(), np.array(numbers, np.int64).tobytes(), sizes.tobytes(), zstandard.compress(b"".join(texts), 1)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), *(pa.array([c], pa.binary()) for c in columns), pa.array([size])], ["block", "ids", "sizes", "data", "n_bytes"]
+                [pa.array([number]), *(pa.array([c], pa.binary()) for c in columns), pa.array([size])], ["block", "ids", "rows", "sizes", "data", "n_bytes"]
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, number, text in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), batch.column("text"), strict=True):
                 ids.append(doc_id)
+                numbers.append(number)
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES:
                     yield block()
-                    made, ids, texts, size = made + 1, [], [], 0
+                    made, ids, numbers, texts, size = made + 1, [], [], [], 0
         if ids:
             yield block()
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(pack, "block long, ids binary, sizes binary, data binary, n_bytes long")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col(row_number).cast("long").alias("row"), F.col("text").cast("binary"))
+    return texts.mapInArrow(pack, "block long, ids binary, rows binary, sizes binary, data binary, n_bytes long")
 
 
 def _rolled(data: np.ndarray, length: int) -> np.ndarray:
@@ -136,7 +139,7 @@ class _Block:
     """A block's documents with their stretches, found anew in each step instead of being kept."""
 
     def __init__(self, row: dict, width: int):
-        self.ids, self.sizes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
+        self.ids, self.rows, self.sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "rows", "sizes"))
         self.data = np.frombuffer(zstandard.decompress(row["data"]) if row["n_bytes"] else b"", np.uint8)
         self.stretches = _stretches(self.data, self.sizes, width)
         self.keys, self.key_of = np.unique(self.stretches.keys, return_inverse=True)
@@ -245,18 +248,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield row | {name: b"".join(a["answer"] for a in row[name] or []) for name in ("shared", "owners") if name in row}
 
 
-def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False) -> DataFrame:
+def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False, row_number: str = "doc_id") -> DataFrame:
     """Remove the passages of every text that start in a document with a smaller doc_id.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256) and, ``with_text``, the text that is left:
     bytes of the UTF-8 text, those removed, the maximal removed runs, and the digest of the bytes kept. A
     character of which only a part was removed is left out of the text. Null and short texts lose
     nothing. Rows without a doc_id are left out; rows that share one are held against other documents,
-    not each other. All strings are judged on the input, not on what is left of other documents.
+    not each other. All strings are judged on the input, not on what is left of other documents. The first
+    column is ``row_number``, which may name one that tells such rows apart.
     """
     if not KEY_BYTES < width < 256:
         raise ValueError(f"passages need more than {KEY_BYTES} and fewer than 256 bytes")
-    blocks = cut_lineage(_blocks(docs), "text-blocks")
+    blocks = cut_lineage(_blocks(docs, row_number), "text-blocks")
     n_buckets = int(-(-(blocks.agg(F.sum("n_bytes")).first()[0] or 1) // BUCKET_BYTES))
     most = CROWDED_KEY
 
@@ -280,7 +284,10 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             )
 
     def find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answer every block which of its keys occur in more than one document, and which are crowded."""
+        """Answer every block which of its keys occur in more than one document, and which are crowded.
+
+        ``n_sent`` estimates the bytes that the block will send for them.
+        """
         for rows in _by_bucket(batches):
             prints = [np.frombuffer(row["prints"], np.uint32) for row in rows]
             marks = [np.unpackbits(np.frombuffer(row["several"], np.uint8), count=len(p)) > 0 for row, p in zip(rows, prints, strict=True)]
@@ -291,12 +298,16 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             shared[order[1:][same]] = True
             shared[order[:-1][same]] = True
             key = np.cumsum(np.append(False, ~same))
-            total = np.bincount(key, weights=_unpacked(rows, "counts", np.uint32)[order])
+            counts = _unpacked(rows, "counts", np.uint32)
+            total = np.bincount(key, weights=counts[order])
             crowded = np.empty(len(every), bool)
             crowded[order] = total[key] >= most
             answers = np.where(shared, np.where(crowded, CROWDED, SHARED), 0).astype(np.uint8)
-            for row, part in zip(rows, np.split(answers, np.cumsum([len(p) for p in prints])[:-1]), strict=True):
-                yield _binary_rows([(row["bucket"], row["block"], part.tobytes())], ["bucket", "block", "answer"])
+            # A shared stretch is sent with the rest of its last window, a crowded one window by window.
+            sent = counts * np.array([0, width + KEY_BYTES, width * KEY_BYTES])[answers]
+            ends = np.cumsum([len(p) for p in prints])[:-1]
+            for row, part, size in zip(rows, np.split(answers, ends), np.split(sent, ends), strict=True):
+                yield _binary_rows([(row["bucket"], row["block"], part.tobytes(), int(size.sum()))], ["bucket", "block", "answer", "n_sent"])
 
     def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The texts of stretches with shared keys, and the smallest doc_id of the block that has each."""
@@ -305,7 +316,7 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             chosen, _ = block.keep_shared(np.frombuffer(row["shared"], np.uint8), width)
             s = block.stretches
             sent = []
-            for b, at in block.pieces(s.keys[chosen], n_buckets):
+            for b, at in block.pieces(s.keys[chosen], n_sorted):
                 own = chosen[at]
                 texts = block.data[_spread(s.starts[own], s.lengths[own] + width - 1)]
                 columns = s.keys[own].astype(np.uint32), s.lengths[own].astype(np.uint8), block.ids[block.doc_of[own]], texts
@@ -325,21 +336,20 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             # Sort as many keys at once as fit; a single key with more is parted by the sorting itself.
             last = np.flatnonzero(np.append(np.diff(keys[first]) != 0, True)) + 1
             filled = np.cumsum(sizes[first] + 1)[last - 1]
-            parts, start, before = [], 0, 0
+            begins = np.cumsum(lengths[first]) - lengths[first]
+            found, start, before = np.empty(lengths[first].sum(), np.int64), 0, 0
             while start < len(first):
                 i = max(np.searchsorted(filled, before + MAX_TEXT - 1), np.searchsorted(last, start, side="right") + 1) - 1
                 own = first[start : last[i]]
+                part = smallest_owners(data[_spread(starts[own], sizes[own])], sizes[own], owners[own], width)
+                found[begins[start] : begins[start] + len(part)] = part
                 start, before = last[i], filled[i]
-                parts.append(smallest_owners(data[_spread(starts[own], sizes[own])], sizes[own], owners[own], width))
-            begins = np.cumsum(lengths[first]) - lengths[first]
-            found = np.concatenate(parts)[_spread(begins[number], lengths)]
             at = 0
             for row in rows:
-                n = int(_unpacked([row], "lengths", np.uint8).sum(dtype=np.int64))
-                part = found[at : at + n]
-                at += n
-                begins = np.flatnonzero(np.concatenate(([True], np.diff(part) != 0)))
-                runs = np.stack((np.diff(np.append(begins, n)), part[begins]), axis=1)
+                own = slice(at, at := at + len(_unpacked([row], "lengths", np.uint8)))
+                part = found[_spread(begins[number[own]], lengths[own])]
+                edges = np.flatnonzero(np.concatenate(([True], np.diff(part) != 0)))
+                runs = np.stack((np.diff(np.append(edges, len(part))), part[edges]), axis=1)
                 yield _binary_rows([(row["bucket"], row["block"], runs.astype(np.int64).tobytes())], ["bucket", "block", "answer"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,36 +360,40 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False)
             runs = np.frombuffer(row["owners"], np.int64).reshape(-1, 2)
             first = np.repeat(runs[:, 1], runs[:, 0])
             begins = np.cumsum(s.lengths[chosen]) - s.lengths[chosen]
-            earlier = first[_spread(begins[number], s.lengths)] < np.repeat(block.ids[block.doc_of], s.lengths)
-            starts = _spread(s.starts, s.lengths)[earlier]
-            change = np.zeros(len(block.data) + 1, np.int32)
-            change[starts] += 1
-            change[starts + width] -= 1
-            yield _kept(block, np.cumsum(change[:-1]) > 0, with_text)
+            change = np.zeros(len(block.data) + 1, np.int8)
+            for at in range(0, len(s.starts), _STRETCHES_AT_ONCE):
+                own = slice(at, at + _STRETCHES_AT_ONCE)
+                lengths = s.lengths[own]
+                earlier = first[_spread(begins[number[own]], lengths)] < np.repeat(block.ids[block.doc_of[own]], lengths)
+                starts = _spread(s.starts[own], lengths)[earlier]
+                change[starts] += 1
+                change[starts + width] -= 1
+            yield _kept(block, np.cumsum(change[:-1], dtype=np.int32) > 0, with_text)
 
     keys = _to_buckets(blocks.mapInArrow(list_keys, "bucket long, block long, prints binary, several binary, counts binary"))
-    shared = cut_lineage(keys.mapInArrow(find_shared, "bucket long, block long, answer binary"), "shared-keys")
+    shared = cut_lineage(keys.mapInArrow(find_shared, "bucket long, block long, answer binary, n_sent long"), "shared-keys")
+    n_sorted = int(-(-(shared.agg(F.sum("n_sent")).first()[0] or 1) // SENT_BYTES))
     marked = _answered(blocks, shared, "shared")
     stretches = _to_buckets(marked.mapInArrow(
         send_stretches, "bucket long, block long, keys binary, lengths binary, owners binary, data binary"
     ))
     owners = cut_lineage(stretches.mapInArrow(sort_suffixes, "bucket long, block long, answer binary"), "first-owners")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
-    return _answered(marked, owners, "owners").mapInArrow(remove, schema)
+    schema = "row long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
+    return _answered(marked, owners, "owners").mapInArrow(remove, schema).withColumnRenamed("row", row_number)
 
 
 def _kept(block: _Block, removed: np.ndarray, with_text: bool) -> pa.RecordBatch:
     """The result rows of one block, given which of its bytes are removed."""
     rows, start = [], 0
-    for doc_id, size in zip(block.ids.tolist(), block.sizes.tolist(), strict=True):
+    for number, size in zip(block.rows.tolist(), block.sizes.tolist(), strict=True):
         gone = removed[start : start + size]
         n_spans = int((gone[1:] & ~gone[:-1]).sum()) + int(size > 0 and gone[0])
         data = block.data[start : start + size]
         kept = (data[~gone] if n_spans else data).tobytes()
         text = (kept.decode("utf-8", "ignore"),) if with_text else ()
-        rows.append((doc_id, size, int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), *text))
+        rows.append((number, size, int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), *text))
         start += size
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["text"] * with_text]
+    names = ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["text"] * with_text]
     return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=names)
 
 

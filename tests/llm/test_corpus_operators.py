@@ -340,3 +340,13 @@ def test_long_licences_and_other_wordings_are_known(spark):
     found = collected(licences.find_licences(docs, licences.known_licences(spark)))
     assert [found[i].license_id for i in range(len(names))] == names and found[200].license_id == "Apache-2.0"
     assert [found[100 + i].notices for i in range(len(notices))] == [[name] if name else [] for name in notices.values()]
+
+
+def test_hosts_of_one_true_rate_are_kept_and_bad_hosts_are_not(spark):
+    rng = random.Random(1)
+    judged = [(f"h{host}", rng.random() < 0.3) for host in range(3000) for _ in range(3)]
+    alike = host_rules.host_verdicts(spark.createDataFrame(judged, "host string, base_failed boolean"))
+    assert alike.where("not host_kept").count() == 0
+    mixed = [(f"h{host}", rng.random() < (0.9 if host % 10 == 0 else 0.05)) for host in range(300) for _ in range(20)]
+    rejected = host_rules.host_verdicts(spark.createDataFrame(mixed, "host string, base_failed boolean")).where("not host_kept").collect()
+    assert {r["host"] for r in rejected} == {f"h{host}" for host in range(0, 300, 10)}
