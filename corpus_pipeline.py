@@ -12,36 +12,52 @@ from pyspark.sql import functions as F
 
 from notarium.llm.mixing import mix, plan_mix
 from notarium.llm.piece_tokens import encode_texts, read_model
-from notarium.llm.quality import fit_quality, score_quality
+from notarium.llm.quality import fit_quality, with_quality
 from notarium.llm.simhash import near_duplicates
 from notarium.llm.suffix_dedup import repeated_passages
 from notarium.session import cut_lineage
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): every row as a struct with a number of its own, written so that the numbers stay."""
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, trained on the labels table, rejects."""
+    """Drop the documents that the quality classifier, trained on the labels table, rejects.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = score_quality(docs, model).where("score < 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return with_quality(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of every group of near duplicates."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest doc_id, of every group of near duplicates.
+
+    Rows that share or lack a doc_id are grouped by their texts like any others; missing ids come last.
+    """
+    numbered = _numbered(docs)
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    first = numbered.join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cut = repeated_passages(docs, with_text=True).where("n_removed > 0").select("doc_id", F.col("n_bytes").alias("_bytes"), F.col("text").alias("_rest"))
-    rest = F.coalesce("_rest", "text")
-    # Rows that share a doc_id are told apart by their sizes.
-    same = [docs["doc_id"] == cut["doc_id"], F.octet_length(docs["text"]) == cut["_bytes"]]
-    cut = cut.dropDuplicates(["doc_id", "_bytes"])
-    changed = docs.join(cut, same, "left").drop(cut["doc_id"]).where("_rest is null or _rest <> ''").withColumn("text", rest)
+    """Cut passages that a document with a smaller doc_id has; a document of which nothing is left goes.
+
+    Rows that share a doc_id are each cut on their own, and rows without one stay as they are.
+    """
+    numbered = _numbered(docs)
+    passages = repeated_passages(numbered.select("row", "doc.doc_id", "doc.text"), with_text=True, row_number="row")
+    cut = passages.where("n_removed > 0").select("row", F.col("text").alias("rest"))
+    changed = F.col("doc").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.length("_rest").cast("long")))
-    return changed.select(docs.columns)
+        changed = changed.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
+    kept = numbered.join(cut, "row", "left").where("rest is null or rest <> ''")
+    return kept.select(F.when(F.col("rest").isNull(), F.col("doc")).otherwise(changed).alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
