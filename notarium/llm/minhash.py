@@ -6,15 +6,15 @@ documents retain many hashes in common. Inverted lists of retained hashes bring
 document is listed under its rarest hashes only, as many as it takes for two documents with enough common
 hashes to meet in a list: hashes that very many documents retain are then hardly used.
 
-Links are found in two passes. The first links each document to its likeliest earlier partner in every
-list, which already joins most groups. The second takes all pairs that are likely enough and still apart,
-however many a list holds. Both compare the full sets before a link counts. Documents with equal sets stand
-in the lists once.
+Two documents of a list are likely to be similar if their union's sketch is shared enough. Documents that
+are likely to be similar, directly or over others, form a cluster, and only within clusters are the full
+sets compared. Neither step lists pairs: each emits just the links that hold its groups together. Documents
+with equal sets take part once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -29,8 +29,7 @@ from notarium.session import cut_lineage
 SKETCH = 48
 FREQUENT = 50  # a retained hash counts as frequent from this number of sets on
 LISTED = 1024  # members of a list that are compared with all others at once
-FIRST_PASS = 8  # lists per document in the first pass
-HOME_SHINGLES = 1 << 21  # shingles of the sets that one group holds while others are compared with them
+HELD_SHINGLES = 1 << 20  # shingles of a cluster's sets that are compared with all others at once
 _NO_MARK = np.uint64(1 << 32)
 
 
@@ -53,7 +52,7 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
-def sure_matches(percent: int, lost: float = 1e-8) -> int:
+def sure_matches(percent: int, lost: float = 1e-6) -> int:
     """How many hashes of their union's sketch two sets of that similarity share, but for a chance of ``lost``."""
     p, below = percent / 100, 0.0
     for matches in range(SKETCH + 1):
@@ -97,9 +96,9 @@ def _needed(percent: int) -> Column:
 
 
 def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(hash, number, place, size): the sets listed under each hash, for lists of two and more.
+    """(hash, number, size): the sets listed under each hash, for lists of two and more.
 
-    A set is listed under its rarest hashes, ``place`` counting from 0; ``size`` is the length of the list.
+    A set is listed under its rarest hashes. ``size`` is the length of the list.
     """
     every = sets.select("number", F.explode("sketch").alias("hash"))
     frequent = every.groupBy("hash").count().where(F.col("count") >= FREQUENT)
@@ -107,167 +106,153 @@ def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
     count = lambda h: F.coalesce(F.try_element_at("counts", h), F.lit(0))
     rarest = F.sort_array(F.transform("sketch", lambda h: F.struct(F.when(F.col("counts").isNull(), 0).otherwise(count(h)).alias("count"), h.alias("hash"))))
     n_listed = F.size("sketch") - _needed(percent) + 1
-    listed = sets.select("number", "n_shingles", "sketch").join(seen, "number", "left").select("number", F.posexplode(F.slice(rarest, F.lit(1), n_listed)).alias("place", "one"))
-    listed = cut_lineage(listed.select("number", "place", "one.hash"), "listed-hashes")
+    listed = sets.select("number", "n_shingles", "sketch").join(seen, "number", "left").select("number", F.explode(F.slice(rarest, F.lit(1), n_listed)).alias("one"))
+    listed = cut_lineage(listed.select("number", "one.hash"), "listed-hashes")
     return listed.join(listed.groupBy("hash").agg(F.count("*").alias("size")).where("size > 1"), "hash")
 
 
-class _Lists:
-    """Compares the members of lists, given as rows (number, n_shingles, marks, component, visits)."""
-
-    def __init__(self, percent: int):
-        self.percent, self.sure = percent, sure_matches(percent)
-
-    def overlaps(self, marks: list[np.ndarray]) -> np.ndarray:
-        """How many hashes every two sketches have in common."""
-        owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-        _, code, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
-        several = count > 1
-        code = np.where(several, np.cumsum(several) - 1, -1)[code]
-        total = np.zeros((len(marks), len(marks)), np.float32)
-        for start in range(0, int(several.sum()), 4096):
-            own = (code >= start) & (code < start + 4096)
-            has = np.zeros((len(marks), min(4096, int(several.sum()) - start)), np.float32)
-            has[owner[own], code[own] - start] = 1
-            total += has @ has.T
-        return total
-
-    def likely(self, marks: list[np.ndarray], a: np.ndarray, b: np.ndarray, slack: int | None = None) -> np.ndarray:
-        """Which of the pairs (a, b) the sketches of their unions let pass, at most ``slack`` percent too low."""
-        padded = np.full((len(marks), SKETCH), _NO_MARK)
-        for row, own in zip(padded, marks, strict=True):
-            row[: len(own)] = own
-        passed = np.zeros(len(a), bool)
-        for start in range(0, len(a), 1 << 15):
-            at = slice(start, start + (1 << 15))
-            union = np.sort(np.concatenate((padded[a[at]], padded[b[at]]), axis=1), axis=1)
-            real = union < _NO_MARK
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whichever of ``n`` members are near each other, directly or over others.
+
+    ``near(i, others)`` tells which of the others are near to ``i``. Every member is reached once, so there are
+    fewer links than members.
+    """
+    links, rest = [], np.arange(n)
+    while len(rest) > 1:
+        frontier, rest = [int(rest[0])], rest[1:]
+        while frontier and len(rest):
+            i = frontier.pop()
+            found = near(i, rest)
+            reached = rest[found].tolist()
+            links += [(i, j) for j in reached]
+            frontier += reached
+            rest = rest[~found]
+    return links
+
+
+def _overlaps(marks: list[np.ndarray]) -> np.ndarray:
+    """How many hashes every two sketches have in common."""
+    owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+    _, code, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+    several = count > 1
+    code, n_codes = np.where(several, np.cumsum(several) - 1, -1)[code], int(several.sum())
+    total = np.zeros((len(marks), len(marks)), np.float32)
+    for start in range(0, n_codes, 4096):
+        own = (code >= start) & (code < start + 4096)
+        has = np.zeros((len(marks), min(4096, n_codes - start)), np.float32)
+        has[owner[own], code[own] - start] = 1
+        total += has @ has.T
+    return total
+
+
+def _likely_links(rows: list[list], percent: int) -> list[tuple[int, int]]:
+    """Links between the members (number, visits, n_shingles, marks) of a list whose union's sketch is shared enough."""
+    sizes, visits = np.array([row[2] for row in rows]), np.array([row[1] for row in rows])
+    marks, sure = [np.frombuffer(row[3], np.uint32) for row in rows], sure_matches(percent)
+    shared = _overlaps(marks)
+    least = np.where(sizes * 100 < percent * SKETCH, -(-sizes * percent // 100), sure)
+    padded = np.full((len(marks), SKETCH), _NO_MARK)
+    for row, own in zip(padded, marks, strict=True):
+        row[: len(own)] = own
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        found = (shared[i, others] >= np.maximum(least[i], least[others])) & ~(visits[i] & visits[others])
+        found &= (100 * sizes[i] >= percent * sizes[others]) & (100 * sizes[others] >= percent * sizes[i])
+        at = np.flatnonzero(found)
+        if at.size:
+            union = np.sort(np.concatenate((np.broadcast_to(padded[i], (len(at), SKETCH)), padded[others[at]]), axis=1), axis=1)
             new = np.ones(union.shape, bool)
             new[:, 1:] = union[:, 1:] != union[:, :-1]
-            rank = np.cumsum(new, axis=1)
+            real, rank = union < _NO_MARK, np.cumsum(new, axis=1)
             size = np.minimum((new & real).sum(axis=1), SKETCH)
             matches = (~new & real & (rank <= SKETCH)).sum(axis=1)
-            least = np.where(size < SKETCH, self.percent * size, 100 * self.sure)
-            passed[at] = 100 * matches >= (least if slack is None else np.maximum(least, (self.percent - slack) * size))
-        return passed
-
-    def compare(self, rows: list[tuple], first_pass: bool) -> tuple[np.ndarray, np.ndarray]:
-        numbers, sizes, components = (np.array([row[i] for row in rows], np.int64) for i in (0, 1, 3))
-        marks, visits = [np.frombuffer(row[2], np.uint32) for row in rows], np.array([row[4] for row in rows], bool)
-        shared = self.overlaps(marks)
-        least = np.where(sizes * 100 < self.percent * SKETCH, -(-sizes * self.percent // 100), self.sure)
-        fits = (shared >= least[:, None]) & (shared >= least) & (100 * sizes[:, None] >= self.percent * sizes) & (100 * sizes >= self.percent * sizes[:, None])
-        fits &= np.tri(len(rows), k=-1, dtype=bool) & (components[:, None] != components) & ~(visits[:, None] & visits)
-        if first_pass:
-            a = np.flatnonzero(fits.any(axis=1))
-            b = np.where(fits, shared, 0)[a].argmax(axis=1)
-        else:
-            a, b = np.nonzero(fits)
-        passed = self.likely(marks, a, b, 5 if first_pass else None)
-        return numbers[a[passed]], numbers[b[passed]]
-
-
-def _likely_pairs(members: DataFrame, percent: int, first_pass: bool) -> DataFrame:
-    """Distinct pairs (a, b) of sets whose sketches are similar, from (hash, part, number, ..., visits).
-
-    Members that only visit a part are compared with those at home there, not with each other.
-    """
+            found[at] = 100 * matches >= np.where(size < SKETCH, percent * size, 100 * sure)
+        return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists, held, key = _Lists(percent), [], None
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+    return spanning_links(len(rows), near)
 
-        def pairs() -> pa.RecordBatch:
-            a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-            found.clear()
-            once = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b))), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(once[0]), pa.array(once[1])], ["a", "b"])
 
-        for batch in batches:
-            for one, part, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if key != (one, part) or len(held) >= 2 * LISTED:
-                    if len(held) > 1:
-                        found.append(lists.compare(held, first_pass))
-                    held = [r for r in held if not r[4]] if key == (one, part) else []
-                    key = one, part
-                held.append(row)
-            if sum(len(a) for a, _ in found) > 1 << 16:
-                yield pairs()
-        if len(held) > 1:
-            found.append(lists.compare(held, first_pass))
-        if found:
-            yield pairs()
-
-    rows = members.select("hash", "part", "number", "n_shingles", "marks", "component", "visits")
-    dealt = rows.repartition("hash", "part").sortWithinPartitions("hash", "part", "visits")
-    return dealt.mapInArrow(run, "a long, b long").distinct()
-
-
-def _similar(pairs: DataFrame, grouped: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Those pairs (a, b) whose full sets are similar.
-
-    Of a pair, the set of the smaller group so far travels to the home of the other, where the sets of up to
-    ``HOME_SHINGLES`` shingles of one group wait: a set travels once for all its partners there.
+def _similar_links(rows: list[list], percent: int) -> list[tuple[int, int]]:
+    """Links between the members (number, visits, set) whose full sets are similar."""
+    sizes, visits = np.array([len(row[2]) for row in rows]), np.array([row[1] for row in rows])
+    _, codes = np.unique(np.concatenate([row[2] for row in rows]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    held = {"codes": codes, "owner": np.repeat(np.arange(len(rows)), sizes), "rest": len(rows)}
+    own = np.zeros(codes.max() + 1, bool)
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        if 2 * len(others) < held["rest"]:  # forget the sets that are linked already
+            wanted = np.zeros(len(rows), bool)
+            wanted[others] = True
+            keep = wanted[held["owner"]]
+            held.update(codes=held["codes"][keep], owner=held["owner"][keep], rest=len(others))
+        mine = codes[ends[i] - sizes[i] : ends[i]]
+        own[mine] = True
+        common = np.bincount(held["owner"][own[held["codes"]]], minlength=len(rows))[others]
+        own[mine] = False
+        return (100 * common >= percent * (sizes[i] + sizes[others] - common)) & ~(visits[i] & visits[others])
+
+    return spanning_links(len(rows), near)
+
+
+def _linked(members: DataFrame, most: int, size: Callable[[list], int], parse: Callable[[list], list], link: Callable[[list[list]], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) found by ``link`` among the members (key, part, visits, number, ...) of each part of a key.
+
+    A part's own members are held at once. Members that only visit it come after them, in portions of up to
+    ``most`` by ``size``, and are compared with those at home, not with each other.
     """
-    side = lambda name: grouped.select(F.col("number").alias(name), F.struct("weight", "component", "number").alias(f"of_{name}"))
-    placed = pairs.join(side("a"), "a").join(side("b"), "b")
-    home, guest = F.greatest("of_a", "of_b"), F.least("of_a", "of_b")
-    placed = placed.select(home.alias("home"), guest["number"].alias("guest"))
-    part = F.pmod(F.xxhash64("home.number"), F.ceil(F.col("home.weight") / HOME_SHINGLES))
-    placed = cut_lineage(placed.select(F.col("home.component").alias("component"), part.alias("part"), F.col("home.number").alias("host"), "guest"), "likely-pairs")
-    hosts = placed.select("component", "part", F.col("host").alias("number"), F.lit(None).cast("array<long>").alias("hosts")).distinct()
-    guests = placed.groupBy("component", "part", F.col("guest").alias("number")).agg(F.collect_list("host").alias("hosts"))
-    visits = hosts.union(guests).join(texts, "number")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, sets = None, {}
+        key, held, filled, a, b = None, [], 0, [], []
+
+        def finish() -> None:
+            if len(held) > 1:
+                for i, j in link(held):
+                    a.append(held[i][0])
+                    b.append(held[j][0])
+
         for batch in batches:
-            a, b = [], []
-            for i, (component, part, number, hosts) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True)):
-                if key != (component, part):
-                    key, sets = (component, part), {}
-                own = shingle_set(batch.column("text")[i].as_py() or b"", shingle_words)
-                if hosts is None:
-                    sets[number] = own
-                    continue
-                for host in hosts:
-                    other = sets[host]
-                    small, large = (own, other) if len(own) < len(other) else (other, own)
-                    common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
-                    if 100 * common >= percent * (len(own) + len(other) - common):
-                        a.append(number)
-                        b.append(host)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    columns = visits.select("component", "part", "number", "hosts", "text")
-    return columns.repartition("component", "part").sortWithinPartitions("component", "part", F.col("hosts").isNotNull()).mapInArrow(run, "a long, b long")
-
-
-def _grouped(sets: DataFrame, links: DataFrame | None) -> DataFrame:
-    """(number, n_shingles, marks, component, weight): every set with its group so far and the group's shingles."""
-    if links is None:
-        return sets.select("number", "n_shingles", "marks", F.col("number").alias("component"), F.col("n_shingles").alias("weight"))
-    found = connected_components(links).withColumnRenamed("node", "number")
-    joined = sets.select("number", "n_shingles", "marks").join(found, "number", "left")
-    own = cut_lineage(joined.withColumn("component", F.coalesce("component", "number")), "grouped-sets")
-    return own.join(own.groupBy("component").agg(F.sum("n_shingles").alias("weight")), "component")
-
-
-def _still_apart(listed: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The members of lists that hold several groups.
-
-    A long list is parted by hash. Members of its largest group stay in their part, all others visit every
-    part, so that any two members of different groups meet.
+            for i in range(batch.num_rows):
+                one, part, visits, number, *rest = (column[i].as_py() for column in batch.columns)
+                if key != (one, part) or (visits and filled > most):
+                    finish()
+                    held = [row for row in held if not row[1]] if key == (one, part) else []
+                    key, filled = (one, part), 0
+                held.append([number, visits, *parse(rest)])
+                filled += size(held[-1]) * visits
+            if len(a) > 1 << 16:
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                a, b = [], []
+        finish()
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    key = members.columns[0]
+    return members.repartition(key, "part").sortWithinPartitions(key, "part", "visits").mapInArrow(run, "a long, b long")
+
+
+def _all_met(members: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(number, component) of the members (key, number, n_parts) that are linked, directly or over others.
+
+    A key with many members is parted by hash, and ``link`` finds the links within each part. Where several
+    groups remain, the members outside the largest visit every other part, so that any two members of
+    different groups meet.
     """
-    members = listed.join(grouped.select("number", "component"), "number")
-    per_group = members.groupBy("hash", "component").agg(F.count("*").alias("n"))
-    largest = per_group.groupBy("hash").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n_groups"))
-    apart = members.join(largest.where("n_groups > 1"), "hash")
-    n_parts = F.ceil(F.col("size") / LISTED).cast("int")
-    home = F.pmod(F.xxhash64("number", "hash"), n_parts).cast("int")
-    parts = F.when(F.col("component") == F.col("largest"), F.array(home)).otherwise(F.sequence(F.lit(0), n_parts - 1))
-    apart = apart.withColumn("home", home).withColumn("part", F.explode(parts)).withColumn("visits", F.col("part") != F.col("home"))
-    return apart.join(grouped.select("number", "n_shingles", "marks"), "number")
+    key = members.columns[0]
+    home = F.pmod(F.xxhash64("number", key), "n_parts").cast("int")
+    links = cut_lineage(link(members.select(key, home.alias("part"), F.lit(False).alias("visits"), "number")), "links")
+    found = connected_components(links)
+    long = members.where("n_parts > 1")
+    if long.isEmpty():
+        return found
+    grouped = long.join(found.withColumnRenamed("node", "number"), "number", "left").withColumn("component", F.coalesce("component", "number"))
+    grouped = cut_lineage(grouped, "parted-members")
+    per_group = grouped.groupBy(key, "component").agg(F.count("*").alias("n"))
+    largest = per_group.groupBy(key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n_groups"))
+    apart = grouped.join(largest.where("n_groups > 1"), key)
+    parts = F.when(F.col("component") == F.col("largest"), F.array(home)).otherwise(F.sequence(F.lit(0), F.col("n_parts").cast("int") - 1))
+    visiting = apart.select(key, F.explode(parts).alias("part"), home.alias("home"), "number")
+    more = cut_lineage(link(visiting.select(key, "part", (F.col("part") != F.col("home")).alias("visits"), "number")), "links")
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -283,25 +268,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
         raise ValueError("min_percent must be between 1 and 100")
     sketched = cut_lineage(sketches(docs, shingle_words), "sketches")
     distinct = sketched.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("first_doc"), F.count("*").alias("n_docs"),
+        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("first_doc"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("marks").alias("marks"),
     )
     sets = cut_lineage(distinct.withColumn("number", F.monotonically_increasing_id()), "shingle-sets")
+
+    def likely(members: DataFrame) -> DataFrame:
+        rows = members.join(sets.select("number", "n_shingles", "marks"), "number").select(*members.columns, "n_shingles", "marks")
+        return _linked(rows, LISTED, lambda row: 1, lambda rest: rest, lambda rows: _likely_links(rows, min_percent))
+
+    def similar(members: DataFrame) -> DataFrame:
+        named = members.join(sets.select("number", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash_of")), "number")
+        raw = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
+        rows = raw.join(named, (raw["text_hash"] == named["hash_of"]) & raw["doc_id"].eqNullSafe(named["of"])).select(*members.columns, "text")
+        parse = lambda rest: [shingle_set(rest[0], shingle_words)]
+        return _linked(rows, HELD_SHINGLES, lambda row: len(row[2]), parse, lambda rows: _similar_links(rows, min_percent))
+
     listed = cut_lineage(inverted_lists(sets, min_percent), "inverted-lists")
-    named = sets.select("number", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash_of"))
-    raw = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
-    texts = raw.join(named, (raw["text_hash"] == named["hash_of"]) & raw["doc_id"].eqNullSafe(named["of"])).select("number", "text")
-
-    alone = _grouped(sets, None)
-    near = listed.where(F.col("place") < FIRST_PASS).join(alone, "number").withColumn("visits", F.lit(False))
-    near = near.withColumn("part", F.pmod(F.xxhash64("number", "hash"), F.ceil(F.col("size") / LISTED)).cast("int"))
-    first = cut_lineage(_similar(_likely_pairs(near, min_percent, True), alone, texts, min_percent, shingle_words), "first-links")
-    grouped = cut_lineage(_grouped(sets, first), "first-groups")
-    rest = _likely_pairs(_still_apart(listed, grouped), min_percent, False)
-    second = cut_lineage(_similar(rest, grouped, texts, min_percent, shingle_words), "second-links")
-
-    found = connected_components(first.union(second)).withColumnRenamed("node", "number")
-    members = sets.select("set_id", "number", "first_doc", "n_docs").join(found, "number", "left").withColumn("component", F.coalesce("component", "number"))
+    near = _all_met(listed.select("hash", "number", F.ceil(F.col("size") / LISTED).alias("n_parts")), likely)
+    near = cut_lineage(near.select(F.col("component").alias("cluster"), F.col("node").alias("number")).join(sets.select("number", "n_shingles"), "number"), "clusters")
+    sizes = near.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / HELD_SHINGLES).alias("n_parts"))
+    found = _all_met(near.join(sizes, "cluster").select("cluster", "number", "n_parts"), similar).withColumnRenamed("node", "number")
+
+    members = sets.select("set_id", "number", "first_doc").join(found, "number", "left").withColumn("component", F.coalesce("component", "number"))
     smallest = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     groups = members.join(smallest, "component").select("set_id", "component_id")
     component = F.coalesce("component_id", "doc_id")

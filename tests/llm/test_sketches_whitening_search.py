@@ -45,6 +45,7 @@ def near_rows() -> list[tuple[int | None, str | None]]:
 def test_groups_equal_those_of_all_pairs(spark, near_rows, monkeypatch, width, percent, listed):
     monkeypatch.setattr(minhash, "LISTED", listed)
     monkeypatch.setattr(minhash, "FREQUENT", 10)
+    monkeypatch.setattr(minhash, "HELD_SHINGLES", 100 * listed)
     sets = {i: shingles(text, width) for i, text in near_rows}
     group = {i: i for i in sets}
     for _ in range(len(sets)):
