@@ -2,8 +2,9 @@
 
 Blank lines end sections and line breaks end paragraphs. A paragraph's digest covers its text, a section's
 the digests of its paragraphs, and the root those of the sections: texts are equal exactly if their roots
-are, and where roots differ the branches that differ show the place. Every paragraph also carries short
-hashes of its sentences, which tell how alike two texts are even where most paragraphs were touched.
+are, and where roots differ the branches that differ show the place. The leaves below the paragraphs are short
+runs of words, cut after words that their own hash picks, so the same words give the same leaves wherever they
+stand. They tell how alike two texts are even where every paragraph was touched.
 """
 
 from __future__ import annotations
@@ -13,14 +14,30 @@ from pyspark.sql import functions as F
 
 from notarium.llm.columns import bound
 
-SENTENCE_END = r"(?<=[.!?])\s+"
+LEAF_WORDS = 4  # on average
+
+
+def _leaves(paragraph: Column) -> Column:
+    """Hashes of runs of words: a run ends with a word that repeats the one before or whose hash picks it."""
+
+    def runs(words: Column) -> Column:
+        picked = lambda w, i: (F.pmod(F.xxhash64(w), F.lit(LEAF_WORDS)) == 0) | (i == F.size(words) - 1) | F.coalesce(w == F.get(words, i - 1), F.lit(False))
+        ends = F.array_compact(F.transform(words, lambda w, i: F.when(picked(w, i), i + 1)))
+
+        def run(found: Column) -> Column:
+            start = lambda i: F.coalesce(F.get(found, i - 1), F.lit(0))
+            return F.transform(found, lambda end, i: F.xxhash64(F.slice(words, start(i) + 1, end - start(i))))
+
+        return bound(ends, run)
+
+    return bound(F.split(paragraph, " "), runs)
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text: (root, sections, paragraphs, sentences), a null text counting as empty.
+    """The tree of a text: (root, sections, paragraphs, leaves), a null text counting as empty.
 
     ``root`` is a hexadecimal SHA-256, ``sections`` and ``paragraphs`` are those of the branches in order
-    and ``sentences`` holds 64-bit hashes.
+    and ``leaves`` holds 64-bit hashes.
     """
     digest = lambda part: F.sha2(part, 256)
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda section: F.split(section, "\n"))
@@ -29,20 +46,20 @@ def merkle_tree(text: Column) -> Column:
         def joined(paragraphs: Column) -> Column:
             branches = F.transform(paragraphs, lambda section: digest(F.array_join(section, "")))
             return bound(branches, lambda found: F.struct(
-                digest(F.array_join(found, "")).alias("root"), found.alias("sections"), F.flatten(paragraphs).alias("paragraphs"), sentences.alias("sentences")
+                digest(F.array_join(found, "")).alias("root"), found.alias("sections"), F.flatten(paragraphs).alias("paragraphs"), leaves.alias("leaves")
             ))
 
-        sentences = F.flatten(F.transform(F.flatten(parts), lambda p: F.transform(F.split(p, SENTENCE_END), lambda s: F.xxhash64(s))))
+        leaves = F.flatten(F.transform(F.flatten(parts), _leaves))
         return bound(F.transform(parts, lambda section: F.transform(section, digest)), joined)
 
     return bound(sections, tree)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of the two trees' sentences that occur in both, from 0 to 1; equal texts have likeness 1."""
-    shared = F.size(F.array_intersect(one["sentences"], other["sentences"]))
+    """Share of the two trees' leaves that occur in both, from 0 to 1; equal texts have likeness 1."""
+    shared = F.size(F.array_intersect(one["leaves"], other["leaves"]))
     return F.when(one["root"] == other["root"], 1.0).otherwise(
-        2 * shared / (F.size(F.array_distinct(one["sentences"])) + F.size(F.array_distinct(other["sentences"])))
+        2 * shared / (F.size(F.array_distinct(one["leaves"])) + F.size(F.array_distinct(other["leaves"])))
     )
 
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from notarium.llm import (
-    components, fingerprints, host_rules, licence_texts, licences, mixing, piece_tokens, quality, quotes, simhash, suffix_dedup, suffixes, warc,
+    components, fingerprints, host_rules, licence_texts, licences, mixing, neighbours, piece_tokens, quality, quotes, simhash, suffix_dedup, suffixes, warc,
 )
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -246,7 +246,7 @@ def test_trees_locate_edits(spark):
         fingerprints.edited_paragraphs(F.col("a"), F.col("b")).alias("edit"),
     ))
     assert [found[i].same for i in range(6)] == [True, False, False, True, False, False]
-    assert found[0].near == 1 and found[1].near == 0.8 and found[2].near == 0 and found[3].near == 1
+    assert found[0].near == 1 and found[1].near == 0.75 and found[2].near == 0 and found[3].near == 1
     assert found[0].edit is None and tuple(found[1].edit) == (2, 2)
 
 
@@ -350,3 +350,30 @@ def test_hosts_of_one_true_rate_are_kept_and_bad_hosts_are_not(spark):
     mixed = [(f"h{host}", rng.random() < (0.9 if host % 10 == 0 else 0.05)) for host in range(300) for _ in range(20)]
     rejected = host_rules.host_verdicts(spark.createDataFrame(mixed, "host string, base_failed boolean")).where("not host_kept").collect()
     assert {r["host"] for r in rejected} == {f"h{host}" for host in range(0, 300, 10)}
+
+
+@pytest.mark.parametrize("range_bytes", [16 << 20, 300])
+def test_documents_are_followed_by_the_next_smaller_id(spark, docs, monkeypatch, range_bytes):
+    monkeypatch.setattr(neighbours, "RANGE_BYTES", range_bytes)
+    rows = [(r["doc_id"], r["text"] or "") for r in docs.collect()] + [(None, "no id"), (None, "nor here"), (5, "a"), (5, "b")]
+    ordered = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    expected = [(*row, ordered[(i + 1) % len(ordered)][1]) for i, row in enumerate(ordered)]
+    found = neighbours.with_next(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_neighbours_of_tiny_tables(spark, nothing):
+    assert neighbours.with_next(nothing).count() == 0
+    for doc_id in (1, None):
+        alone = spark.createDataFrame([(doc_id, "x")], "doc_id long, text string")
+        assert [tuple(r) for r in neighbours.with_next(alone).collect()] == [(doc_id, "x", "x")]
+
+
+def test_half_kept_texts_are_more_alike_than_others(spark):
+    rng = random.Random(9)
+    rows = [(" ".join(half := prose(rng, n).split()) + " " + prose(rng, n), " ".join(half) + " " + prose(rng, n), prose(rng, 2 * n)) for n in range(40, 140)]
+    tree = fingerprints.merkle_tree
+    found = spark.createDataFrame(rows, "a string, b string, c string").select(
+        fingerprints.likeness(tree(F.col("a")), tree(F.col("b"))).alias("half"), fingerprints.likeness(tree(F.col("a")), tree(F.col("c"))).alias("other")
+    ).collect()
+    assert min(r["half"] for r in found) > 0.2 and max(r["other"] for r in found) < 0.05
