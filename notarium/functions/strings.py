@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # which includes tab, CR and no-break space) and not the separators U+001C..U+001F.
 TOKEN_PATTERN = r"(?U)[^\s\x{1c}-\x{1f}]+"
 
+# One white-space character, by the same definition; needs the flag (?U).
+SPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
+
 # Unicode white space at either end of a string.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 

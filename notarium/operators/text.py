@@ -9,10 +9,12 @@ works on arrays; it states the semantics directly and serves the per-document vi
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notarium.functions.strings import TOKEN_PATTERN, micros, regex_literal
+from notarium.functions.strings import SPACE_CLASS, TOKEN_PATTERN, micros, regex_literal
 from notarium.session import cut_lineage
 
 SECTION_START = "C/V"
@@ -308,3 +310,40 @@ def page_text_tables(pages: DataFrame, start: str = SECTION_START, end: str = SE
         F.when(~decoded, F.coalesce(F.col("decode_error"), F.lit("no page decoded"))).when(~ok, width_error).alias("error"),
     )
     return rows, status
+
+
+def _composed(marker: str) -> str:
+    """A regular expression for a lower-case marker whose accents may be characters of their own."""
+    forms = [{regex_literal(c), regex_literal(unicodedata.normalize("NFD", c))} for c in unicodedata.normalize("NFC", marker.lower())]
+    return "".join(f"(?:{'|'.join(sorted(found))})" for found in forms) + r"(?!\p{M})"
+
+
+def missing_reasons(pages: DataFrame, rows: DataFrame, status: DataFrame, start: str = SECTION_START, end: str = SECTION_END) -> DataFrame:
+    """Why documents of ``pages`` have no text rows: doc_id, reason, text_ok. The first that applies counts:
+
+    unreadable (no page decoded), pages_missing, no_start (no start marker), end_differs (the markers are there
+    if case, kinds of blanks and composed accents are ignored), page_blank (a page without text), no_end,
+    width (lines do not fit the header), no_lines (nothing below the header). Only these documents' texts are
+    put together.
+    """
+    without = pages.join(rows.select("doc_id"), "doc_id", "left_anti")
+    blank = F.coalesce(F.col("text"), F.lit("")).rlike(f"(?U)^{SPACE_CLASS}*$")
+    counted = without.groupBy("doc_id").agg(
+        F.count_distinct("page_no").alias("n_pages"), F.max(F.when(F.col("page_no").isNotNull(), F.col("page_count"))).alias("page_count")
+    )
+    blanks = latest_pages(without).groupBy("doc_id").agg(F.max(blank).alias("has_blank"))
+    # Lower case after the blanks: a line break stays what it is.
+    loose = F.lower(F.regexp_replace("text", f"(?U)(?!\n){SPACE_CLASS}", " "))
+    first = F.call_function("regexp_instr", loose, F.lit(_composed(start)))
+    loose_section = (first > 0) & F.substring(loose, first + F.lit(len(start)), F.length(loose)).rlike(_composed(end))
+    texts = assemble_text(without).select(
+        "doc_id", F.contains("text", F.lit(start)).alias("has_start"), section_of(F.col("text"), start, end).isNotNull().alias("has_section"),
+        loose_section.alias("has_loose_section"),
+    )
+    reason = (
+        F.when(F.col("n_pages") == 0, "unreadable").when(F.col("n_pages") < F.col("page_count"), "pages_missing").when(~F.col("has_start"), "no_start")
+        .when(~F.col("has_section"), F.when(F.col("has_loose_section"), "end_differs").when(F.col("has_blank"), "page_blank").otherwise("no_end"))
+        .when(~F.col("text_ok"), "width").otherwise("no_lines")
+    )
+    joined = counted.join(texts, "doc_id", "left").join(blanks, "doc_id", "left").join(status.select("doc_id", "text_ok"), "doc_id", "left")
+    return joined.withColumn("text_ok", F.coalesce("text_ok", F.lit(False))).select("doc_id", reason.alias("reason"), "text_ok")

@@ -134,6 +134,13 @@ def validate_note_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/pdf_text_quarantine").select("doc_id", "row_no", "problems")
 
 
+def explain_missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reason for every archive note without extracted lines, and whether it counts as a success."""
+    pages = archive_pages(spark, data_dir)
+    rows, status = extract_text_tables(pages)
+    return text.missing_reasons(pages, rows.select("doc_id").distinct(), status)
+
+
 def page_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages per decoded archive document: count, max, mean and approximate median and p99."""
     return notes.page_count_quantiles(archive_pages(spark, data_dir))

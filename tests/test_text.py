@@ -139,3 +139,21 @@ def test_side_totals_leave_sums_without_values_null(spark):
     )
     found = {r.side: (r.n_lines, r.quantity, None if r.value is None else float(r.value)) for r in notes.trade_side_totals(lines).collect()}
     assert found == {"C": (2, 5, 3.5), "V": (1, None, None), "Nota": (1, None, 7.0)}
+
+
+def test_every_note_without_lines_has_its_first_reason(spark):
+    # Note texts made up for the test, one or two per reason.
+    end = "\nPosição Ajuste"
+    notes_ = {
+        "fine": ["C/V A\nC 1" + end], "no_start": ["Nota 1"], "end_differs 1": ["C/V A\nC 1" + end.upper()],
+        "end_differs 2": ["C/V A\nC 1\nPosic\u0327a\u0303o\u00a0Ajuste"], "page_blank 1": ["C/V A\nC 1", " \t\n"], "page_blank 2": ["C/V A", None],
+        "no_end 1": ["C/V A\nC 1"], "no_end 2": [end + " C/V A\nC 1"], "width": ["C/V A\nC 1 2 3" + end], "no_lines": ["C/V A" + end],
+    }
+    rows = [(doc, i, len(texts), text_, None, T0) for doc, texts in notes_.items() for i, text_ in enumerate(texts, start=1)]
+    rows += [("unreadable", None, None, None, "broken", T0), ("pages_missing", 1, 2, "C/V A\nC 1", None, T0), *rows[:3]]
+    df = pages(spark, rows)
+    lines, status = text_jobs.extract_text_tables(df)
+    found = {r["doc_id"]: (r["reason"], r["text_ok"]) for r in text.missing_reasons(df, lines, status).collect()}
+    known = {r["doc_id"]: r["text_ok"] for r in status.collect()}
+    assert found == {doc: (doc.split()[0], known[doc]) for doc in {r[0] for r in rows} if doc != "fine"}
+    assert not found["unreadable"][1] and not found["width"][1] and found["no_start"][1]
