@@ -7,8 +7,11 @@ largest unit that a task holds.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,10 +19,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from notarium.operators import layout
 
 TOUCH = 1.0
+ROUNDING = layout.EPSILON
 PAGE = ["doc_id", "page_no"]
 TABLE_EDGES = ["left", "top", "right", "bottom"]
 
 
+# Ship the function that runs inside tasks by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def touching_groups(boxes: np.ndarray, touch: float = TOUCH) -> np.ndarray:
     """Number the groups of boxes (x0, y0, x1, y1) that lie within ``touch`` of each other, directly or over others."""
     group, rest, number = np.empty(len(boxes), int), np.arange(len(boxes)), 0
@@ -29,7 +37,7 @@ def touching_groups(boxes: np.ndarray, touch: float = TOUCH) -> np.ndarray:
         while reached and len(rest):
             for i in reached.pop():
                 away = np.maximum(boxes[rest, :2] - boxes[i, 2:], boxes[i, :2] - boxes[rest, 2:]).clip(0)
-                near = np.hypot(*away.T) <= touch + layout.EPSILON
+                near = np.hypot(*away.T) <= touch + ROUNDING
                 if near.any():
                     group[rest[near]] = number
                     reached.append(rest[near])
