@@ -51,7 +51,7 @@ class Stretches:
     lengths: np.ndarray  # in windows
 
 
-def _blocks(docs: DataFrame, row_number: str) -> DataFrame:
+def _blocks(docs: DataFrame, row_number: str = "doc_id") -> DataFrame:
     """Pack documents into rows (block, ids, rows, sizes, data) of about ``BLOCK_BYTES`` each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,7 @@ def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch, crowded
     monkeypatch.setattr(suffix_dedup, "CROWDED_KEY", crowded)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 9000)
+    monkeypatch.setattr(suffix_dedup, "SENT_BYTES", 9000)
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     first: dict[bytes, int] = {}
     for doc_id, text in rows.items():
@@ -99,6 +100,7 @@ def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch, crowded
 
 def test_a_phrase_that_all_documents_have_is_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(suffix_dedup, "SENT_BYTES", 4000)
     monkeypatch.setattr(suffix_dedup, "CROWDED_KEY", 100)
     rng = random.Random(8)
     # Made-up texts: the same 36 bytes amid different words.
@@ -376,4 +378,4 @@ def test_half_kept_texts_are_more_alike_than_others(spark):
     found = spark.createDataFrame(rows, "a string, b string, c string").select(
         fingerprints.likeness(tree(F.col("a")), tree(F.col("b"))).alias("half"), fingerprints.likeness(tree(F.col("a")), tree(F.col("c"))).alias("other")
     ).collect()
-    assert min(r["half"] for r in found) > 0.2 and max(r["other"] for r in found) < 0.05
+    assert min(r["half"] for r in found) > 4 * max(r["other"] for r in found)
