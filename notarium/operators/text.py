@@ -195,58 +195,88 @@ def exclusive_prefix_sum(df: DataFrame, keys: list[str], order: str, value: str,
     )
 
 
-def _page_meta(pages: DataFrame, carry_len: int) -> DataFrame:
-    """Per non-empty page: off (characters before it in the note) and carry (the preceding text's tail).
+def _page_marks(texts: DataFrame, start: str, end: str) -> DataFrame:
+    """Each non-empty page as one narrow row: its length, both its edges and the markers inside it.
+
+    start_in: the first start marker; end_after: the first end marker behind it; end_late: the first end marker
+    that begins behind a start marker's length (1-based, 0 when there is none). Markers that cross into the page, and
+    end markers nearer to its beginning, are found from ``head`` and the preceding text's tail.
+    """
+    start_in = F.locate(start, F.col("text"), 1)
+    return texts.select(
+        "doc_id", "page_no", F.length("text").alias("n"),
+        F.left("text", F.lit(len(start) + len(end))).alias("head"), F.right("text", F.lit(max(len(start), len(end)) - 1)).alias("tail"),
+        start_in.alias("start_in"),
+        F.when(start_in > 0, F.call_function("locate", F.lit(end), F.col("text"), start_in + F.lit(len(start)))).otherwise(0).alias("end_after"),
+        F.locate(end, F.col("text"), len(start) + 1).alias("end_late"),
+    )
+
+
+def _with_carry(marks: DataFrame, carry_len: int) -> DataFrame:
+    """``marks`` with off (characters before the page in its note) and carry (the preceding text's tail).
 
     Every page here has at least one character, so the tails of the previous ``carry_len`` pages, or of
     the previous ``carry_len`` buckets, always cover ``carry_len`` characters.
     """
-    meta = pages.select("doc_id", "page_no", F.length("text").alias("n"), F.right("text", F.lit(carry_len)).alias("tail"))
-    meta = exclusive_prefix_sum(meta, ["doc_id"], "page_no", "n", "off").withColumn("_bucket", F.floor(F.col("page_no") / BUCKET))
-    # the tail of each bucket's text, then the carry into each bucket from the buckets before it
-    bucket_tail = meta.groupBy("doc_id", "_bucket").agg(
-        F.right(F.array_join(F.array_sort(F.collect_list(F.struct("page_no", "tail"))).tail, ""), F.lit(carry_len)).alias("btail")
+    within = Window.partitionBy("doc_id", "_bucket").orderBy("page_no")
+    placed = marks.withColumn("_bucket", F.floor(F.col("page_no") / BUCKET)).select(
+        "*",
+        F.coalesce(F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.array_join(F.collect_list("tail").over(within.rowsBetween(-carry_len, -1)), "").alias("_prev"),
+    )
+    # one row per bucket: its length and its text's tail, from its last pages
+    last = F.slice(F.reverse(F.array_sort(F.collect_list(F.struct("page_no", "tail")))), 1, carry_len)
+    buckets = marks.groupBy("doc_id", F.floor(F.col("page_no") / BUCKET).alias("_bucket")).agg(
+        F.sum("n").alias("_n"), F.right(F.array_join(F.reverse(last).tail, ""), F.lit(carry_len)).alias("_tail")
     )
-    by_bucket = Window.partitionBy("doc_id").orderBy("_bucket")
-    bucket_carry = bucket_tail.select(
+    earlier = Window.partitionBy("doc_id").orderBy("_bucket")
+    bases = buckets.select(
         "doc_id", "_bucket",
-        F.right(F.array_join(F.collect_list("btail").over(by_bucket.rowsBetween(-carry_len, -1)), ""), F.lit(carry_len)).alias("bcarry"),
+        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
+        F.array_join(F.collect_list("_tail").over(earlier.rowsBetween(-carry_len, -1)), "").alias("_carry"),
     )
-    within = Window.partitionBy("doc_id", "_bucket").orderBy("page_no")
-    previous = F.array_join(F.collect_list("tail").over(within.rowsBetween(-carry_len, -1)), "")
-    return meta.withColumn("_prev", previous).join(bucket_carry, ["doc_id", "_bucket"]).select(
-        "doc_id", "page_no", "n", "off",
-        F.right(F.concat(F.coalesce("bcarry", F.lit("")), F.col("_prev")), F.lit(carry_len)).alias("carry"),
+    return placed.join(bases, ["doc_id", "_bucket"]).select(
+        *marks.columns, (F.col("_base") + F.col("_before")).alias("off"),
+        F.right(F.concat("_carry", "_prev"), F.lit(carry_len)).alias("carry"),
     )
 
 
+def _section_spans(paged: DataFrame, start: str, end: str) -> DataFrame:
+    """doc_id, s, e: the 0-based [s, e) span of each note's first section, from its pages' marks alone."""
+    edge, edge_off = F.concat("carry", "head"), F.col("off") - F.length("carry")
+    crossing = F.locate(start, edge, 1)
+    first_start = F.least(F.when(crossing > 0, edge_off + crossing - 1), F.when(F.col("start_in") > 0, F.col("off") + F.col("start_in") - 1))
+    starts = paged.groupBy("doc_id").agg(F.min(first_start).alias("s")).where(F.col("s").isNotNull())
+    behind = F.col("s") + F.lit(len(start))  # the end marker begins here or later
+    near = F.call_function("locate", F.lit(end), edge, F.greatest(behind - edge_off + 1, F.lit(1)).cast("int"))
+    # A page that the first start lies in counts ends behind it; any later page counts all of its ends.
+    far = F.when(F.col("s") >= F.col("off"), F.col("end_after")).otherwise(F.col("end_late"))
+    first_end = F.least(F.when(near > 0, edge_off + near - 1), F.when(far > 0, F.col("off") + far - 1))
+    ends = paged.join(starts, "doc_id").where(F.col("off") + F.col("n") > F.col("s")).groupBy("doc_id", "s").agg(F.min(first_end).alias("e"))
+    return ends.where(F.col("e").isNotNull())
+
+
 def section_lines(pages: DataFrame, start: str = SECTION_START, end: str = SECTION_END) -> tuple[DataFrame, DataFrame]:
     """(lines, spans) of each note's first section, computed page by page.
 
     lines: doc_id, line_no, line — the section's lines as split_lines defines them.
     spans: doc_id, s, e — the section's 0-based [s, e) character span in the note's assembled text.
+
+    Sections are found from one narrow row per page; texts are then read only for the pages inside one.
     """
-    carry_len = max(len(start), len(end)) - 1
-    texts = latest_pages(pages).where(F.col("text") != "")
-    meta = _page_meta(texts, carry_len)
-    paged = texts.join(meta, ["doc_id", "page_no"])
-    ext = F.concat(F.col("carry"), F.col("text"))
-    ext_start = F.col("off") - F.length("carry")
-    first_start = F.locate(start, ext, 1)
-    starts = paged.where(first_start > 0).groupBy("doc_id").agg(F.min(ext_start + first_start - 1).alias("s"))
-    with_s = paged.join(starts, "doc_id")
-    from_pos = F.greatest(F.col("s") + F.lit(len(start)) - ext_start + 1, F.lit(1))
-    first_end = F.call_function("locate", F.lit(end), ext, from_pos.cast("int"))
-    ends = with_s.where(first_end > 0).groupBy("doc_id").agg(F.min(ext_start + first_end - 1).alias("e"))
-    spans = starts.join(ends, "doc_id")
+    marks = cut_lineage(_page_marks(latest_pages(pages).where(F.col("text") != ""), start, end), "page-marks")
+    paged = _with_carry(marks, max(len(start), len(end)) - 1)
+    spans = _section_spans(paged, start, end)
 
     a = F.greatest(F.col("s"), F.col("off"))
     b = F.least(F.col("e"), F.col("off") + F.col("n"))
-    pieces = (
-        paged.join(spans, "doc_id")
-        .where(a < b)
-        .select("doc_id", "page_no", F.substring("text", (a - F.col("off") + 1).cast("int"), (b - a).cast("int")).alias("piece"))
+    inside = cut_lineage(
+        paged.join(spans, "doc_id").where(a < b)
+        .select("doc_id", "page_no", (a - F.col("off") + 1).cast("int").alias("first"), (b - a).cast("int").alias("length")),
+        "section-pages",
     )
+    texts = latest_pages(pages.join(inside, ["doc_id", "page_no"], "left_semi"))
+    pieces = texts.join(inside, ["doc_id", "page_no"]).select("doc_id", "page_no", F.substring("text", F.col("first"), F.col("length")).alias("piece"))
     newlines = F.length("piece") - F.length(F.replace("piece", F.lit("\n"), F.lit("")))
     counted = pieces.select("doc_id", "page_no", newlines.alias("nl"))
     based = exclusive_prefix_sum(counted, ["doc_id"], "page_no", "nl", "base").select("doc_id", "page_no", "base")

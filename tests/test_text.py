@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from result_comparison import assert_same
@@ -98,7 +99,6 @@ def test_all_sections_first_equals_first_section(spark, sf001):
 
 @pytest.mark.parametrize("bucket", [4096, 2])
 def test_page_level_equals_assembled_on_random_page_cuts(spark, monkeypatch, bucket):
-    import random
 
     monkeypatch.setattr(text, "BUCKET", bucket)
 
@@ -157,3 +157,26 @@ def test_every_note_without_lines_has_its_first_reason(spark):
     known = {r["doc_id"]: r["text_ok"] for r in status.collect()}
     assert found == {doc: (doc.split()[0], known[doc]) for doc in {r[0] for r in rows} if doc != "fine"}
     assert not found["unreadable"][1] and not found["width"][1] and found["no_start"][1]
+
+
+def test_sections_are_found_across_any_page_cut(spark, monkeypatch):
+    """Markers that overlap, repeat and cross several pages, against a plain search in the whole text."""
+    monkeypatch.setattr(text, "BUCKET", 3)
+    rnd, rows, full = random.Random(5), [], {}
+    for d in range(300):
+        rest, page = "".join(rnd.choice("ab\nc") for _ in range(rnd.randint(0, 60))), 0
+        full[f"d{d}"] = rest
+        while rest:
+            cut = rnd.choice([0, 1, 1, 2, 3, 7, 20])
+            rows.append((f"d{d}", page, rest[:cut], None))
+            rest, page = rest[cut:], page + 1
+    pages = spark.createDataFrame(rows, "doc_id string, page_no int, text string, decoded_at timestamp")
+    for start, end in [("ab", "bc"), ("aba", "\nb"), ("b", "cab")]:
+        expected = {}
+        for doc_id, whole in full.items():
+            s = whole.find(start)
+            e = whole.find(end, s + len(start)) if s >= 0 else -1
+            if e >= 0:
+                expected[doc_id] = (s, e)
+        spans = text.section_lines(pages, start, end)[1]
+        assert {r.doc_id: (r.s, r.e) for r in spans.collect()} == expected and expected
