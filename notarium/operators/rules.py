@@ -75,6 +75,19 @@ def resolve_rules(catalog: DataFrame, rules: DataFrame, docs: DataFrame, default
     )
 
 
+def changed_rules(before: DataFrame, after: DataFrame) -> DataFrame:
+    """rule: the rules with a row that only one of the two rule tables has."""
+    old, new = before.select(*RULE_COLUMNS), after.select(*RULE_COLUMNS)
+    rows = old.exceptAll(new).unionByName(new.exceptAll(old))
+    return rows.select(F.lower(strip_space(F.col("rule"))).alias("rule")).distinct()
+
+
+def affected_documents(catalog: DataFrame, before: DataFrame, after: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id: the documents of ``docs`` whose layout rule, by the old or the new table, has changed."""
+    resolved = resolve_rules(catalog, before, docs).unionByName(resolve_rules(catalog, after, docs))
+    return resolved.join(changed_rules(before, after), "rule", "left_semi").select("doc_id").distinct()
+
+
 def rule_passwords(rules: DataFrame) -> DataFrame:
     """rule, password: the first non-empty password of the rule's rows, or the rule's own name without one."""
     rule = F.lower(strip_space(F.col("rule")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from notarium.operators import history as hist
 from notarium.session import fresh_dir
+from notarium.sources.sinks import save_documents
 from notarium.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1)
@@ -48,18 +49,18 @@ def upsert_status_table(
 ) -> DataFrame:
     """Build the status table from attempts before ``cutoff``, then merge the later attempts into it.
 
-    The table is stored as numbered versions under ``table_dir``; each merge writes the next version,
-    which readers take as current. The merge is run twice to show that a repeated merge is a no-op.
+    A merge reads and replaces only the status rows of documents with new attempts. It runs twice to show
+    that a repeated merge is a no-op.
     """
     table_dir = table_dir or fresh_dir(spark, "status-table")
     history = load_history(spark, data_dir)
     before = history.where(F.col("finished_at") < F.lit(cutoff))
     after = history.where(F.col("finished_at") >= F.lit(cutoff))
-    hist.document_status(before).write.mode("overwrite").parquet(f"{table_dir}/version=0")
-    for version in (1, 2):
-        current = spark.read.parquet(f"{table_dir}/version={version - 1}")
-        hist.merge_status(current, after).write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    return spark.read.parquet(f"{table_dir}/version=2").select(*hist.STATUS_COLUMNS)
+    table = save_documents(hist.document_status(before), table_dir)
+    for _ in range(2):
+        current = table.join(after.select("doc_id"), "doc_id", "left_semi")
+        table = save_documents(hist.merge_status(current, after), table_dir)
+    return table.select(*hist.STATUS_COLUMNS)
 
 
 def load_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

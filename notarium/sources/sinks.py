@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from notarium.session import cut_lineage
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -50,45 +52,38 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
-def replace_documents(current: DataFrame, reload: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``current`` with every document of ``reload`` replaced by the reload's rows (a keyed merge).
-
-    The result is meant to be written to a new version of the table; a left anti join keeps the
-    documents the reload does not touch, so merging the same reload twice changes nothing.
-    """
-    reloaded = reload.select(key).distinct()
-    kept = current.join(reloaded, key, "left_anti")
-    return kept.unionByName(reload)
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    found = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+# Buckets of a document table: a reload reads and rewrites only those of its documents.
+BUCKETS = 64
 
 
-def current_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete version of the versioned table at ``path`` (None before the first)."""
-    versions = _versions(spark, path)
-    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
+def save_documents(rows: DataFrame, path: str, touched: DataFrame | None = None) -> DataFrame:
+    """Make ``rows`` the only rows of their documents in the Parquet table at ``path``; return the table.
 
-
-def commit_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``path`` and return it read back.
-
-    A version becomes visible only once its write has completed (its _SUCCESS marker exists), so
-    readers never see a half-written table and a failed write leaves the previous version current.
+    ``touched`` (doc_id) names the documents to replace, by default those in ``rows``; one without rows
+    has none left. The table is partitioned by a hash of doc_id, and only the partitions of touched
+    documents are replaced, so saving the same rows again changes nothing.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, path)
-    target = f"{path}/version={(versions[-1] + 1) if versions else 0}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    spark = rows.sparkSession
+    bucket = F.pmod(F.hash("doc_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    new = rows.select("*", bucket)
+    reader = spark.read.schema(new.schema)
+    emptied: set[int] = set()
+    if table_exists(spark, path):
+        new = cut_lineage(new, "saved-documents")
+        names = new if touched is None else cut_lineage(touched.select("doc_id", bucket), "touched-documents")
+        names = names.select("doc_id", "bucket").distinct()
+        held = _buckets(names)
+        old = reader.parquet(path).where(F.col("bucket").isin(sorted(held)))
+        kept = old.join(names.select(F.col("doc_id").alias("_named")), F.col("doc_id").eqNullSafe(F.col("_named")), "left_anti")
+        emptied = held - _buckets(new)
+        if emptied:
+            emptied -= _buckets(kept.where(F.col("bucket").isin(sorted(emptied))))
+        new = new.unionByName(kept)
+    replace_partitions(new.hint("rebalance", "bucket"), path, ["bucket"])
+    for number in sorted(emptied):  # a dynamic overwrite leaves partitions alone that get no rows
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/bucket={number}")
+    return reader.parquet(path).drop("bucket")
+
+
+def _buckets(rows: DataFrame) -> set[int]:
+    return {row.bucket for row in rows.select("bucket").distinct().collect()}
