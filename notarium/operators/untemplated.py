@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from notarium.operators import layout
+from notarium.session import cut_lineage
 
 TOUCH = 1.0
 ROUNDING = layout.EPSILON
@@ -51,7 +52,8 @@ def ruled_areas(rulings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the areas (doc_id, page_no, area_no, left, top, right, bottom), numbered from the top, then the
     left, and the positions of their lines as ``layout.ruled_grid`` takes them. Slanted segments are ignored,
-    and so are groups with fewer than two lines either way.
+    and so are groups with fewer than two lines either way. Areas and lines are materialized: every later step
+    reads them several times, and a plan that repeats their steps each time outgrows the driver's memory.
     """
 
     def label(page: pd.DataFrame) -> pd.DataFrame:
@@ -62,7 +64,8 @@ def ruled_areas(rulings: DataFrame) -> tuple[DataFrame, DataFrame]:
         *PAGE, F.least("x0", "x1").alias("left"), F.greatest("y0", "y1").alias("top"), F.greatest("x0", "x1").alias("right"),
         F.least("y0", "y1").alias("bottom"), F.when(vertical, "xs").otherwise("ys").alias("axis"),
     ).distinct()
-    grouped = segments.groupBy(*PAGE).applyInPandas(label, StructType([*segments.schema.fields, StructField("area", LongType())]))
+    labelled = segments.groupBy(*PAGE).applyInPandas(label, StructType([*segments.schema.fields, StructField("area", LongType())]))
+    grouped = cut_lineage(labelled, "ruling-groups")
     boxes = grouped.groupBy(*PAGE, "area").agg(
         F.min("left").alias("left"), F.max("top").alias("top"), F.max("right").alias("right"), F.min("bottom").alias("bottom"),
     )
@@ -71,7 +74,7 @@ def ruled_areas(rulings: DataFrame) -> tuple[DataFrame, DataFrame]:
     order = Window.partitionBy(*PAGE).orderBy(F.desc("top"), "left", F.desc("bottom"), "right", "area")
     areas = boxes.join(lines.select(*PAGE, F.col("area_no").alias("area")), [*PAGE, "area"]).withColumn("area_no", (F.row_number().over(order) - 1).cast("int"))
     numbered = lines.withColumnRenamed("area_no", "area").join(areas.select(*PAGE, "area", "area_no"), [*PAGE, "area"]).drop("area")
-    return areas.select(*PAGE, "area_no", *TABLE_EDGES), numbered
+    return cut_lineage(areas.select(*PAGE, "area_no", *TABLE_EDGES), "ruled-areas"), cut_lineage(numbered, "ruled-lines")
 
 
 def _inside() -> Column:
@@ -95,7 +98,8 @@ def gap_tables(words: DataFrame) -> DataFrame:
 
     ``words`` are all that may belong to such a table; the columns of each are inferred from its own rows.
     """
-    rows = layout.cluster_rows(words.select(*layout.WORD_COLUMNS, F.lit("page").alias("region"), F.lit(0).alias("area_no")))
+    pages = words.select(*layout.WORD_COLUMNS, F.lit("page").alias("region"), F.lit(0).alias("area_no"))
+    rows = cut_lineage(layout.cluster_rows(pages), "page-rows")  # read by each step below
     found = layout.tabular_runs(rows).select(*PAGE, F.col("run").alias("area_no"), "first_row", "last_row", *TABLE_EDGES)
     inside = F.col("row_no").between(F.col("first_row"), F.col("last_row"))
     own = rows.drop("area_no").join(found.select(*PAGE, "area_no", "first_row", "last_row"), PAGE).where(inside)
@@ -124,6 +128,7 @@ def all_tables(words: DataFrame, rulings: DataFrame) -> DataFrame:
     top of the page, then from the left. Where on the page everything lies makes no difference.
     """
     words, rulings = _from_corner(words.select(*layout.WORD_COLUMNS).distinct(), rulings.select(*PAGE, "x0", "y0", "x1", "y1"))
+    words = cut_lineage(words, "placed-words")
     areas, lines = ruled_areas(rulings)
     covered = words.join(areas, PAGE).where(_inside()).select(*layout.WORD_COLUMNS).distinct()
     outside = words.join(covered, layout.WORD_COLUMNS, "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from notarium.operators import layout, untemplated
+from notarium.sources.tables import read_table
 
 WORDS = "doc_id string, page_no int, word_no int, x0 double, y0 double, x1 double, y1 double, text string"
 LINES = "doc_id string, page_no int, x0 double, y0 double, x1 double, y1 double"
@@ -89,3 +90,9 @@ def test_detected_regions_of_a_page(spark):
     rows = layout.cluster_rows(spark.createDataFrame(words[:6], WORDS).selectExpr("*", "'page' AS region", "0 AS area_no"))
     found = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in layout.detect_regions(rows).collect()]
     assert found == [("d", 1, 0, 10.0, 286.0, 92.4, 270.0, 2)]
+
+
+def test_all_tables_plan_does_not_repeat_its_steps(spark, sf0001):
+    found = untemplated.all_tables(read_table(spark, sf0001, "note_words"), read_table(spark, sf0001, "note_rulings"))
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() <= 20
