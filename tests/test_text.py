@@ -97,6 +97,25 @@ def test_all_sections_first_equals_first_section(spark, sf001):
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
 
 
+def test_all_sections_are_tabulated_page_by_page(spark, monkeypatch):
+    # note texts made up for the test
+    notes = {
+        "a": ["C/V A\nC 1\nPosição Ajuste\nC/V B", "C 2\n \nV 3", "", "Posição Ajuste C/V late\nx"],
+        "b": ["Posição Ajuste", "C/V A B\nC 1 2 3\nPosição Ajuste", "first C/V A\nPosição Ajuste\nPosição Ajuste\nC/V Z\nC 1\nPosição Ajuste"],
+        None: ["C/V A\nC 9", "Posição Ajuste"],
+        "open": ["C/V A\nC 1"] * 3,
+    }
+    rows = [(doc, no, page, None) for doc, texts in notes.items() for no, page in enumerate(texts, 1)]
+    pages = spark.createDataFrame(rows, "doc_id string, page_no int, text string, decoded_at timestamp_ntz")
+    keys = ("doc_id", "section_no")
+    whole = text.table_rows(text.tabulate_sections(text.all_sections(text.assemble_text(pages, "\n")), keys), keys).collect()
+    monkeypatch.setattr(text, "assemble_text", None)  # no note is put together
+    monkeypatch.setattr(text_jobs, "archive_pages", lambda spark, data_dir: pages)
+    paged = text_jobs.extract_all_sections(spark, "").collect()
+    assert sorted(map(repr, paged)) == sorted(map(repr, whole))
+    assert {(r.doc_id, r.section_no) for r in paged} == {("a", 0), ("a", 1), ("b", 2), (None, 0)}
+
+
 @pytest.mark.parametrize("bucket", [4096, 2])
 def test_page_level_equals_assembled_on_random_page_cuts(spark, monkeypatch, bucket):
 
