@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from notarium.operators import layout, rules, shaping
 from notarium.plans import layout_jobs
 
@@ -171,3 +173,13 @@ def test_a_rule_with_several_names_takes_the_first(spark):
             for name, region in ((None, "main"), ("Zeta", "header"), ("Alfa", "small"))]
     found = rules.route_tables(spark.createDataFrame(rows, RULES)).collect()
     assert {(r.region, r.target) for r in found} == {("main", "fatura_alfa"), ("small", "fatura_alfa_small")}
+
+
+def test_words_are_spread_by_number_and_pages_stay_whole(spark, sf0001, monkeypatch):
+    expected = layout_jobs.plan(spark, sf0001).record_rows.drop("insertion_date").collect()
+    monkeypatch.setattr(layout, "WORDS_PER_TASK", 100)
+    plan = layout_jobs.plan(spark, sf0001)
+    spread = layout.spread_pages(plan.words).withColumn("task", F.spark_partition_id())
+    assert spread.rdd.getNumPartitions() == plan.words.count() // 100 + 1
+    assert spread.groupBy("doc_id", "page_no").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+    assert sorted(map(repr, plan.record_rows.drop("insertion_date").collect())) == sorted(map(repr, expected))
