@@ -63,3 +63,16 @@ def test_repeated_and_empty_names_keep_their_values(spark):
     wide = widen(records, target_names(records), ["row_no"])
     assert wide.columns == ["row_no", "valor", "nota", "valor_2", "col_3"]
     assert sorted(map(tuple, wide.collect())) == [(1, "body", "x", "header", "e"), (2, None, "y", None, "f")]
+
+
+def test_wide_columns_do_not_each_search_the_names(spark):
+    from notarium.operators.shaping import widen
+
+    names = [f"n{i}" for i in range(20)]
+    rows = [(1, names[::-3], [f"v{n}" for n in names[::-3]]), (1, ["n3", None, "n3"], ["a", "b", "c"]), (2, ["other"], ["x"]), (3, None, None)]
+    records = spark.createDataFrame(rows, "row_no int, names array<string>, cells array<string>")
+    few, many = (widen(records, names[:n], ["row_no"]) for n in (4, 20))
+    searches = [wide._jdf.queryExecution().optimizedPlan().toString().count("lambda") for wide in (few, many)]
+    assert searches[0] == searches[1]
+    expected = [(1, *[f"v{n}" if n in names[::-3] else None for n in names]), (1, *["a" if n == "n3" else None for n in names]), (2, *[None] * 20), (3, *[None] * 20)]
+    assert sorted(map(str, map(tuple, many.collect()))) == sorted(map(str, expected))
