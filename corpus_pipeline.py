@@ -40,9 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     numbered = _numbered(docs)
     groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
-    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
-    first = numbered.join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
-    return numbered.join(first, "row", "left_semi").select("doc.*")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    # Only the ids take part in choosing, and the texts are looked up in a table of row numbers instead of sorted.
+    first = numbered.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return numbered.join(first.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import corpus_pipeline
 
@@ -62,3 +63,9 @@ def test_mix_and_tokens_of_odd_rows(spark):
     if "TOKENIZER_DIR" in os.environ:
         tokens = corpus_pipeline.encode_pieces(spark, docs, "").collect()
         assert len(tokens) == 62 and all(r["verified"] and r["restored"] for r in tokens if r["tokens"])
+
+
+def test_near_duplicate_stage_does_not_sort_the_texts(spark):
+    docs = table(spark, [(1, "one text", "s"), (2, "another text", "s")])
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+) \[[^\]]*\], \[[^\]]*\], LeftSemi", plan) == ["ShuffledHashJoin"]
