@@ -51,14 +51,14 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
     Rows that share a doc_id are each cut on their own, and rows without one stay as they are.
     """
-    numbered = _numbered(docs)
-    passages = repeated_passages(numbered.select("row", "doc.doc_id", "doc.text"), with_text=True, row_number="row")
-    cut = passages.where("n_removed > 0").select("row", F.col("text").alias("rest"))
-    changed = F.col("doc").withField("text", F.col("rest"))
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
-    kept = numbered.join(cut, "row", "left").where("rest is null or rest <> ''")
-    return kept.select(F.when(F.col("rest").isNull(), F.col("doc")).otherwise(changed).alias("doc")).select("doc.*")
+    others = F.struct(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), F.col("text").isNull().alias("no_text")).alias("others")
+    passages = repeated_passages(docs.select("doc_id", "text", others), with_text=True, carried="others")
+    kept = passages.where("n_removed = 0 or text <> ''")
+    columns = {c: F.col("others.doc").getField(c) for c in docs.columns if c != "text"} | {"text": F.when(~F.col("others.no_text"), F.col("text"))}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return kept.select(*[columns[c].alias(c) for c in docs.columns]).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

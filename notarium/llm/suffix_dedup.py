@@ -25,6 +25,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from notarium.llm.suffixes import MAX_TEXT, smallest_owners
 from notarium.session import cut_lineage
@@ -51,34 +52,48 @@ class Stretches:
     lengths: np.ndarray  # in windows
 
 
-def _blocks(docs: DataFrame, row_number: str = "doc_id") -> DataFrame:
-    """Pack documents into rows (block, ids, rows, sizes, data) of about ``BLOCK_BYTES`` each."""
+def _blocks(docs: DataFrame, carried: str | None = None) -> DataFrame:
+    """Pack documents into rows (block, ids, sizes, data, carried) of about ``BLOCK_BYTES`` each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, ids, numbers, texts, size = 0, [], [], [], 0
+        made, ids, texts, others, size = 0, [], [], [], 0
 
         def block() -> pa.RecordBatch:
             number = (TaskContext.get().partitionId() << 32) + made
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            columns = [np.array(ids, np.int64).tobytes(), np.array(numbers, np.int64).tobytes(), sizes.tobytes(), zstandard.compress(b"".join(texts), 1)]
+            columns = [np.array(ids, np.int64).tobytes(), sizes.tobytes(), zstandard.compress(b"".join(texts), 1), _written(others)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), *(pa.array([c], pa.binary()) for c in columns), pa.array([size])], ["block", "ids", "rows", "sizes", "data", "n_bytes"]
+                [pa.array([number]), *(pa.array([c], pa.binary()) for c in columns), pa.array([size])], ["block", "ids", "sizes", "data", "carried", "n_bytes"]
             )
 
         for batch in batches:
-            for doc_id, number, text in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), batch.column("text"), strict=True):
+            start = 0
+            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True), 1):
                 ids.append(doc_id)
-                numbers.append(number)
                 texts.append(text.as_py() or b"")
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES:
+                    others.append(batch.select(batch.schema.names[2:]).slice(start, i - start))
                     yield block()
-                    made, ids, numbers, texts, size = made + 1, [], [], [], 0
+                    made, ids, texts, others, size, start = made + 1, [], [], [], 0, i
+            if start < batch.num_rows:
+                others.append(batch.select(batch.schema.names[2:]).slice(start))
         if ids:
             yield block()
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col(row_number).cast("long").alias("row"), F.col("text").cast("binary"))
-    return texts.mapInArrow(pack, "block long, ids binary, rows binary, sizes binary, data binary, n_bytes long")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *[carried] * (carried is not None))
+    return texts.mapInArrow(pack, "block long, ids binary, sizes binary, data binary, carried binary, n_bytes long")
+
+
+def _written(batches: list[pa.RecordBatch]) -> bytes | None:
+    """The batches as compressed bytes, none if they have no columns."""
+    if not batches[0].num_columns:
+        return None
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _rolled(data: np.ndarray, length: int) -> np.ndarray:
@@ -139,7 +154,8 @@ class _Block:
     """A block's documents with their stretches, found anew in each step instead of being kept."""
 
     def __init__(self, row: dict, width: int):
-        self.ids, self.rows, self.sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "rows", "sizes"))
+        self.ids, self.sizes = (np.frombuffer(row[name], np.int64) for name in ("ids", "sizes"))
+        self.carried = row["carried"]
         self.data = np.frombuffer(zstandard.decompress(row["data"]) if row["n_bytes"] else b"", np.uint8)
         self.stretches = _stretches(self.data, self.sizes, width)
         self.keys, self.key_of = np.unique(self.stretches.keys, return_inverse=True)
@@ -248,19 +264,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield row | {name: b"".join(a["answer"] for a in row[name] or []) for name in ("shared", "owners") if name in row}
 
 
-def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False, row_number: str = "doc_id") -> DataFrame:
+def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False, carried: str | None = None) -> DataFrame:
     """Remove the passages of every text that start in a document with a smaller doc_id.
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256) and, ``with_text``, the text that is left:
     bytes of the UTF-8 text, those removed, the maximal removed runs, and the digest of the bytes kept. A
     character of which only a part was removed is left out of the text. Null and short texts lose
     nothing. Rows without a doc_id are left out; rows that share one are held against other documents,
-    not each other. All strings are judged on the input, not on what is left of other documents. The first
-    column is ``row_number``, which may name one that tells such rows apart.
+    not each other. All strings are judged on the input, not on what is left of other documents. The column
+    ``carried`` (a struct, say) goes along with its text and comes back as it was, so no join is needed for it.
     """
     if not KEY_BYTES < width < 256:
         raise ValueError(f"passages need more than {KEY_BYTES} and fewer than 256 bytes")
-    blocks = cut_lineage(_blocks(docs, row_number), "text-blocks")
+    blocks = cut_lineage(_blocks(docs, carried), "text-blocks")
     n_buckets = int(-(-(blocks.agg(F.sum("n_bytes")).first()[0] or 1) // BUCKET_BYTES))
     most = CROWDED_KEY
 
@@ -378,23 +394,32 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False,
         send_stretches, "bucket long, block long, keys binary, lengths binary, owners binary, data binary"
     ))
     owners = cut_lineage(stretches.mapInArrow(sort_suffixes, "bucket long, block long, answer binary"), "first-owners")
-    schema = "row long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
-    return _answered(marked, owners, "owners").mapInArrow(remove, schema).withColumnRenamed("row", row_number)
+    schema = StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
+    if with_text:
+        schema = schema.add("text", "binary")
+    if carried is not None:
+        schema = schema.add(carried, docs.schema[carried].dataType)
+    rest = _answered(marked, owners, "owners").mapInArrow(remove, schema)
+    return rest.withColumn("text", F.col("text").cast("string")) if with_text else rest
 
 
 def _kept(block: _Block, removed: np.ndarray, with_text: bool) -> pa.RecordBatch:
     """The result rows of one block, given which of its bytes are removed."""
     rows, start = [], 0
-    for number, size in zip(block.rows.tolist(), block.sizes.tolist(), strict=True):
+    for doc_id, size in zip(block.ids.tolist(), block.sizes.tolist(), strict=True):
         gone = removed[start : start + size]
         n_spans = int((gone[1:] & ~gone[:-1]).sum()) + int(size > 0 and gone[0])
         data = block.data[start : start + size]
         kept = (data[~gone] if n_spans else data).tobytes()
-        text = (kept.decode("utf-8", "ignore"),) if with_text else ()
-        rows.append((number, size, int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), *text))
+        text = (kept.decode("utf-8", "ignore").encode() if n_spans else kept,) if with_text else ()
+        rows.append((doc_id, size, int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), *text))
         start += size
-    names = ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["text"] * with_text]
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=names)
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["text"] * with_text]
+    columns = [pa.array(column) for column in zip(*rows, strict=True)]
+    if block.carried is not None:
+        carried = pa.ipc.open_stream(block.carried).read_all().combine_chunks()
+        names, columns = names + carried.column_names, columns + [column.chunk(0) for column in carried.columns]
+    return pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def document_passages(spark, data_dir: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_a_phrase_that_all_documents_have_is_dealt_out(spark, monkeypatch):
     assert len(found) == 400 and sum(r.n_removed > 0 for r in found) < 10
 
 
+def test_other_columns_come_back_with_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 300)
+    rng = random.Random(9)
+    rows = [(i % 9, prose(rng, 12), (i, None if i % 4 else "s", [float(i)])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other struct<i: int, s: string, `a b`: array<double>>")
+    found = suffix_dedup.repeated_passages(docs, with_text=True, carried="other")
+    assert found.schema["other"].dataType == docs.schema["other"].dataType
+    assert sorted((r.other.i, r.doc_id, r.text, tuple(r.other)) for r in found.collect()) == [(o[0], doc_id, text, o) for doc_id, text, o in rows]
+
+
 def brute_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

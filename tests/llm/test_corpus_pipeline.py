@@ -69,3 +69,9 @@ def test_near_duplicate_stage_does_not_sort_the_texts(spark):
     docs = table(spark, [(1, "one text", "s"), (2, "another text", "s")])
     plan = corpus_pipeline.drop_near_duplicates(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"(\w+) \[[^\]]*\], \[[^\]]*\], LeftSemi", plan) == ["ShuffledHashJoin"]
+
+
+def test_passage_stage_does_not_join_the_texts_back(spark):
+    docs = table(spark, [(1, "one text", "s"), (2, "another text", "s"), (None, "a third", "s")])
+    plan = corpus_pipeline.remove_repeated_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # each block of texts with what it is told about its keys and owners
