@@ -183,3 +183,20 @@ def test_words_are_spread_by_number_and_pages_stay_whole(spark, sf0001, monkeypa
     assert spread.rdd.getNumPartitions() == plan.words.count() // 100 + 1
     assert spread.groupBy("doc_id", "page_no").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
     assert sorted(map(repr, plan.record_rows.drop("insertion_date").collect())) == sorted(map(repr, expected))
+
+
+def test_rows_find_their_header_before_they_get_a_cell_for_every_name(spark):
+    rows = "doc_id string, region string, page_no int, area_no int, row_no int, name string, sanitize boolean, names array<string>, cells array<string>"
+    plan = layout_jobs.LayoutPlan(*(spark.createDataFrame([], schema) for schema in (WORDS, WORDS, "doc_id string", RULES)))
+    # Made-up rows: the heading of the second page is misread.
+    plan.dropped = spark.createDataFrame([
+        ("d", "main", 1, 0, 1, None, True, ["preco"], ["1"]), ("d", "main", 2, 0, 1, None, True, ["pneco"], ["2"]),
+        ("d", "header", 1, 0, 1, None, True, ["nota"], ["7"]), ("d", "header", 2, 0, 1, None, True, ["nota"], ["8"]),
+    ], rows)
+    paged = plan.stacked_with(shaping.with_page_header(plan.table_rows, plan.header_rows))
+    for attached, last in ((plan.attached, "7"), (paged, "8")):
+        assert {r.page_no: (r.names, r.cells) for r in attached.collect()} == {
+            1: (["preco", "pneco", "nota"], ["1", None, "7"]), 2: (["preco", "pneco", "nota"], [None, "2", last])
+        }
+        steps = attached._jdf.queryExecution().sparkPlan().toString()
+        assert steps.index("array_position") < steps.index("Join")
