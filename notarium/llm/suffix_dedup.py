@@ -246,13 +246,17 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
-def _to_buckets(df: DataFrame) -> DataFrame:
-    return df.repartition("bucket").sortWithinPartitions("bucket")
+def _to_buckets(df: DataFrame, n_buckets: int) -> DataFrame:
+    """A task for each bucket: a task's rows go to Python in large batches, so two buckets would be held at once."""
+    return df.repartitionById(n_buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
 
 
-def _answered(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """Each block with a column of what the buckets answered it, in the order of the buckets."""
-    gathered = answers.groupBy(F.col("block").alias("of")).agg(F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias(name))
+def _answered(blocks: DataFrame, answers: DataFrame, name: str, n_blocks: int) -> DataFrame:
+    """Each block with a column of what the buckets answered it, in the order of the buckets.
+
+    ``blocks`` and the answers are dealt out to as many tasks as there are blocks, so that few meet in one.
+    """
+    gathered = answers.repartition(n_blocks, "block").groupBy(F.col("block").alias("of")).agg(F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias(name))
     return blocks.join(gathered, blocks["block"] == gathered["of"], "left").drop("of")
 
 
@@ -277,7 +281,8 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False,
     if not KEY_BYTES < width < 256:
         raise ValueError(f"passages need more than {KEY_BYTES} and fewer than 256 bytes")
     blocks = cut_lineage(_blocks(docs, carried), "text-blocks")
-    n_buckets = int(-(-(blocks.agg(F.sum("n_bytes")).first()[0] or 1) // BUCKET_BYTES))
+    n_bytes, n_blocks = blocks.agg(F.sum("n_bytes"), F.greatest(F.count(F.lit(1)), F.lit(1))).first()
+    n_buckets = int(-(-(n_bytes or 1) // BUCKET_BYTES))
     most = CROWDED_KEY
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -386,20 +391,20 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_text: bool = False,
                 change[starts + width] -= 1
             yield _kept(block, np.cumsum(change[:-1], dtype=np.int32) > 0, with_text)
 
-    keys = _to_buckets(blocks.mapInArrow(list_keys, "bucket long, block long, prints binary, several binary, counts binary"))
+    keys = _to_buckets(blocks.mapInArrow(list_keys, "bucket long, block long, prints binary, several binary, counts binary"), n_buckets)
     shared = cut_lineage(keys.mapInArrow(find_shared, "bucket long, block long, answer binary, n_sent long"), "shared-keys")
     n_sorted = int(-(-(shared.agg(F.sum("n_sent")).first()[0] or 1) // SENT_BYTES))
-    marked = _answered(blocks, shared, "shared")
+    marked = _answered(blocks.repartition(n_blocks, "block"), shared, "shared", n_blocks)
     stretches = _to_buckets(marked.mapInArrow(
         send_stretches, "bucket long, block long, keys binary, lengths binary, owners binary, data binary"
-    ))
+    ), n_sorted)
     owners = cut_lineage(stretches.mapInArrow(sort_suffixes, "bucket long, block long, answer binary"), "first-owners")
     schema = StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
     if with_text:
         schema = schema.add("text", "binary")
     if carried is not None:
         schema = schema.add(carried, docs.schema[carried].dataType)
-    rest = _answered(marked, owners, "owners").mapInArrow(remove, schema)
+    rest = _answered(marked, owners, "owners", n_blocks).mapInArrow(remove, schema)
     return rest.withColumn("text", F.col("text").cast("string")) if with_text else rest
 
 

@@ -72,6 +72,15 @@ def test_smallest_owner_of_every_string(monkeypatch, most):
     assert found.tolist() == [first[string] for string, _ in strings]
 
 
+def test_each_bucket_and_few_blocks_get_a_task(spark):
+    rows = spark.range(120).selectExpr("id % 40 AS bucket", "id % 30 AS block", "to_binary(CAST(id AS string), 'utf-8') AS answer")
+    dealt = suffix_dedup._to_buckets(rows, 40).groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket").alias("n")).collect()
+    assert [row.n for row in dealt] == [1] * 40
+    blocks = rows.select("block").distinct().repartition(30, "block")
+    held = suffix_dedup._answered(blocks, rows, "answers", 30).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in held) == 30 and max(row["count"] for row in held) <= 5
+
+
 @pytest.mark.parametrize("crowded", [1 << 16, 3])
 def test_repeated_passages_equal_brute_force(docs, nothing, monkeypatch, crowded):
     monkeypatch.setattr(suffix_dedup, "CROWDED_KEY", crowded)
